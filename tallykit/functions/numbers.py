@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallykit.functions.text import strip_ws
 
+# Python workers receive this module's functions by value, so executors need
+# numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Integer literal: optional sign and ASCII digits.
 INTEGER_LITERAL = r"^[+-]?[0-9]+$"
 # Decimal number: optional sign, digits with an optional fraction, or a bare fraction.
@@ -22,21 +29,33 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_int32(c: Column | str) -> Column:
-    """INT of a trimmed integer literal within 32-bit range, else null."""
-    s = strip_ws(_col(c))
-    return F.when(s.rlike(INTEGER_LITERAL), s.try_cast("int"))
+    """INT of a trimmed integer literal within 32-bit range, else null.
+
+    Spark's string-to-integer cast accepts exactly an optional sign and
+    ASCII digits ('123.0', '1e3', '0x1F' and overflow give null), so
+    ``try_cast`` alone is the literal check.
+    """
+    return strip_ws(_col(c)).try_cast("int")
 
 
 def parse_int64(c: Column | str) -> Column:
     """BIGINT of a trimmed integer literal within 64-bit range, else null."""
-    s = strip_ws(_col(c))
-    return F.when(s.rlike(INTEGER_LITERAL), s.try_cast("bigint"))
+    return strip_ws(_col(c)).try_cast("bigint")
+
+
+# Characters a decimal number may contain.
+DECIMAL_CHARS = "0123456789.+-"
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """DOUBLE of a trimmed decimal number, else null ('NA', '', 'x', '1e3' are null)."""
+    """DOUBLE of a trimmed decimal number, else null ('NA', '', 'x', '1e3' are null).
+
+    Text made only of digits, sign and point that Spark's double cast accepts
+    is exactly a decimal literal; the character check drops exponents,
+    'NaN', 'Infinity' and type suffixes without a regex.
+    """
     s = strip_ws(_col(c))
-    return F.when(s.rlike(DECIMAL_LITERAL), s.try_cast("double"))
+    return F.when(F.translate(s, DECIMAL_CHARS, "") == F.lit(""), s.try_cast("double"))
 
 
 def round_half_even(c: Column | str, digits: int = 2) -> Column:

@@ -15,6 +15,13 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same characters as a plain string, for character-set trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # A word: a maximal run of Unicode letters, Unicode numbers (digits, '²',
 # '½', Roman numerals) and '_'.  Combining marks and everything else separate.
 WORD_PATTERN = r"[\p{L}\p{N}_]+"
@@ -33,11 +40,10 @@ def _col(c: Column | str) -> Column:
 def strip_ws(c: Column | str) -> Column:
     """Remove Unicode white space at both ends, like Python's ``str.strip()``.
 
-    Spark's ``trim`` only removes spaces, so tabs and no-break spaces would stay.
+    Spark's one-argument ``trim`` only removes spaces; ``btrim`` with the
+    whole white-space set trims tabs and no-break spaces too, without a regex.
     """
-    return F.regexp_replace(
-        _col(c), F.lit(f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"), F.lit("")
-    )
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -75,3 +81,18 @@ def starts_with_vowel(c: Column | str) -> Column:
 def split_items(c: Column | str, sep: str = ",") -> Column:
     """Split at every separator, keeping empty and trailing items."""
     return F.split(_col(c), F.lit(sep), -1)
+
+
+def field(c: Column | str, sep: str, n: int) -> Column:
+    """The n-th (1-based) field of a separated text; '' when it has fewer fields.
+
+    A literal (non-regex) split that only scans the line.
+    """
+    return F.split_part(_col(c), F.lit(sep), F.lit(n))
+
+
+def field_count(c: Column | str, sep: str) -> Column:
+    """Number of fields, ``sep`` occurrences plus one (non-overlapping, left to right)."""
+    x = _col(c)
+    removed = F.length(x) - F.length(F.replace(x, F.lit(sep), F.lit("")))
+    return (removed / len(sep)).cast("int") + 1

@@ -6,10 +6,12 @@ Inputs are ``number_bag`` (value_id, batch, value) and ``int_pairs``
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from tallykit.functions.numbers import gcd, gcd_of_list
 from tallykit.operators.ranking import max_value, top_k_distinct, top_k_per_group, top_k_tail
 from tallykit.sources.tables import read_table
 
+# The per-task GCD fold runs in Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def number_bag(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "number_bag")

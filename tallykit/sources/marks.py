@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallykit.functions.numbers import parse_decimal
-from tallykit.functions.text import is_blank, split_items, strip_ws
+from tallykit.functions.text import field, is_blank, strip_ws
+from tallykit.sources.ratings import parse_once
 
 
 def check_mark_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -18,19 +19,13 @@ def check_mark_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     without a comma, 'mark' for a score that is not a number, else null.
     A decimal comma ('6,5') therefore reads as score 6.
     """
-    parts = split_items(F.col(value))
-    return (
-        lines.where(~is_blank(F.col(value)))
-        .withColumn("_parts", parts)
-        .withColumn("student", strip_ws(F.get(F.col("_parts"), 0)))
-        .withColumn("score", parse_decimal(F.get(F.col("_parts"), 1)))
-        .withColumn(
-            "reason",
-            F.when(F.size("_parts") < 2, F.lit("fields")).when(
-                F.col("score").isNull(), F.lit("mark")
-            ),
-        )
-        .drop("_parts")
+    v = F.col(value)
+    parsed = F.struct(
+        strip_ws(field(v, ",", 1)).alias("student"), parse_decimal(field(v, ",", 2)).alias("score")
+    )
+    return parse_once(lines.where(~is_blank(v)), parsed).withColumn(
+        "reason",
+        F.when(~v.contains(","), F.lit("fields")).when(F.col("score").isNull(), F.lit("mark")),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallykit.functions.numbers import parse_decimal, parse_int32, parse_int64
-from tallykit.functions.text import is_blank
+from tallykit.functions.text import field, field_count, is_blank
 
 FIELD_SEPARATOR = "::"
 
@@ -26,8 +26,14 @@ REASONS = ("fields", "user_id", "movie_id", "rating", "ts", "range")
 _MAX_TS_SECONDS = 9_223_372_036_854
 
 
-def _fields(value: Column) -> Column:
-    return F.split(value, F.lit(FIELD_SEPARATOR), -1)
+def parse_once(df: DataFrame, parsed: Column) -> DataFrame:
+    """Add the fields of the struct ``parsed``, evaluated once per row.
+
+    A filter on plain derived columns would be pushed below their projection
+    with every parse expression copied into it; the fields come out of a
+    one-element generator instead, which filters cannot be pushed through.
+    """
+    return df.select("*", F.inline(F.array(parsed)))
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
@@ -35,23 +41,26 @@ def epoch_to_timestamp(seconds: Column) -> Column:
     return F.when(F.abs(seconds) <= F.lit(_MAX_TS_SECONDS), F.timestamp_seconds(seconds))
 
 
+# Allowed ratings: the multiples of 0.5 from 0.5 to 5.
+RATING_VALUES = tuple(i / 2 for i in range(1, 11))
+
+
 def rating_in_range(rating: Column) -> Column:
-    """True for multiples of 0.5 from 0.5 to 5."""
-    return (rating >= 0.5) & (rating <= 5.0) & (F.floor(rating * 2) == rating * 2)
+    """True for multiples of 0.5 from 0.5 to 5 (one hash-set lookup)."""
+    return rating.isin(*RATING_VALUES)
 
 
 def parse_ratings_loose(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``user_id, movie_id, rating, ts_seconds``; unparsable or missing fields are null."""
-    parts = _fields(F.col(value))
-    return (
-        lines.withColumn("_parts", parts)
-        .withColumn("user_id", parse_int32(F.get(F.col("_parts"), 0)))
-        .withColumn("movie_id", parse_int32(F.get(F.col("_parts"), 1)))
-        .withColumn("rating", parse_decimal(F.get(F.col("_parts"), 2)))
-        .withColumn("ts_seconds", parse_int64(F.get(F.col("_parts"), 3)))
-        .withColumn("n_fields", F.size(F.col("_parts")))
-        .drop("_parts")
+    v = F.col(value)
+    parsed = F.struct(
+        parse_int32(field(v, FIELD_SEPARATOR, 1)).alias("user_id"),
+        parse_int32(field(v, FIELD_SEPARATOR, 2)).alias("movie_id"),
+        parse_decimal(field(v, FIELD_SEPARATOR, 3)).alias("rating"),
+        parse_int64(field(v, FIELD_SEPARATOR, 4)).alias("ts_seconds"),
+        field_count(v, FIELD_SEPARATOR).alias("n_fields"),
     )
+    return parse_once(lines, parsed)
 
 
 def rating_reason(df: DataFrame) -> Column:
