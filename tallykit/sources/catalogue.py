@@ -32,14 +32,22 @@ def quoted_fields(df: DataFrame, value: str = "value") -> DataFrame:
 
 def parse_catalogue(df: DataFrame, value: str = "value") -> DataFrame:
     """Quoted fields plus the named columns ``id`` (INT), ``title``, ``director``,
-    ``duration`` and ``genres`` (null when the line has too few fields)."""
-    f = quoted_fields(df, value)
-    return (
-        f.withColumn("id", parse_int32(F.get(F.col("fields"), 0)))
-        .withColumn("title", F.get(F.col("fields"), 1))
-        .withColumn("director", F.get(F.col("fields"), 2))
-        .withColumn("duration", F.get(F.col("fields"), 3))
-        .withColumn("genres", F.get(F.col("fields"), 13))
+    ``duration`` and ``genres`` (null when the line has too few fields).
+
+    The regex extraction runs once per line (inside a one-element
+    generator), however many later filters look at the fields.
+    """
+    fields = F.regexp_extract_all(F.col(value), F.lit(QUOTED_FIELD), 1)
+    extracted = df.select("*", F.inline(F.array(F.struct(fields.alias("fields")))))
+    f = F.col("fields")
+    return extracted.select(
+        "*",
+        F.size(f).alias("n_fields"),
+        parse_int32(F.get(f, 0)).alias("id"),
+        F.get(f, 1).alias("title"),
+        F.get(f, 2).alias("director"),
+        F.get(f, 3).alias("duration"),
+        F.get(f, 13).alias("genres"),
     )
 
 

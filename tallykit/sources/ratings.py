@@ -52,15 +52,17 @@ def rating_in_range(rating: Column) -> Column:
 
 def parse_ratings_loose(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``user_id, movie_id, rating, ts_seconds``; unparsable or missing fields are null."""
-    v = F.col(value)
-    parsed = F.struct(
+    return lines.select("*", *_rating_fields(F.col(value)))
+
+
+def _rating_fields(v: Column) -> list[Column]:
+    return [
         parse_int32(field(v, FIELD_SEPARATOR, 1)).alias("user_id"),
         parse_int32(field(v, FIELD_SEPARATOR, 2)).alias("movie_id"),
         parse_decimal(field(v, FIELD_SEPARATOR, 3)).alias("rating"),
         parse_int64(field(v, FIELD_SEPARATOR, 4)).alias("ts_seconds"),
         field_count(v, FIELD_SEPARATOR).alias("n_fields"),
-    )
-    return parse_once(lines, parsed)
+    ]
 
 
 def rating_reason(df: DataFrame) -> Column:
@@ -76,8 +78,12 @@ def rating_reason(df: DataFrame) -> Column:
 
 
 def validate_ratings(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Parse every line and add ``blank`` and ``reason`` (null for valid lines)."""
-    parsed = parse_ratings_loose(lines, value)
+    """Parse every line and add ``blank`` and ``reason`` (null for valid lines).
+
+    The fields are parsed once per line, since the validity filters that
+    follow would otherwise re-run the parse for every condition.
+    """
+    parsed = parse_once(lines, F.struct(*_rating_fields(F.col(value))))
     return parsed.withColumn("blank", is_blank(F.col(value))).withColumn(
         "reason", rating_reason(parsed)
     )
