@@ -181,6 +181,14 @@ def student_marks_report(
     return read_csv_output(spark, out, REPORT_SCHEMA)
 
 
+def mark_retakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students with more than one mark in a subject, with those marks in file order."""
+    per_subject = marks(spark, data_dir).groupBy("subject", "student").agg(
+        F.count(F.lit(1)).alias("n_marks"), ordered_list("score", "file", "line_no").alias("scores")
+    )
+    return per_subject.where(F.col("n_marks") > 1)
+
+
 # Reference SQL (DuckDB) of the jobs above.
 PARSE_MARK_LINES_SQL = MARK_CHECKED_CTE + """
 SELECT line_id, subject, student, score FROM marks
@@ -237,3 +245,8 @@ SELECT subject, count(*)::BIGINT AS n_marks, count(DISTINCT student)::BIGINT AS
        count(DISTINCT CASE WHEN score < 5 THEN student END)::BIGINT AS n_failing
 FROM marks GROUP BY subject
 """
+
+MARK_RETAKES_SQL = MARK_CHECKED_CTE + """
+SELECT subject, student, count(*)::BIGINT AS n_marks, list(score ORDER BY file, line_no) AS scores
+FROM marks GROUP BY subject, student HAVING count(*) > 1
+"""

@@ -16,7 +16,9 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from tallykit.plans.sql_parts import RATING_CHECKED_CTE
 from tallykit.session import new_folder
 from tallykit.sources.ratings import (
+    REASONS,
     epoch_to_timestamp,
+    validate_ratings,
     parse_ratings_loose,
     quarantined_ratings,
     valid_ratings,
@@ -184,6 +186,25 @@ def approx_median_rating_per_movie(
     )
 
 
+def rating_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines, blank lines, valid lines and rejected lines by reason.
+
+    One pass and one aggregation keyed by file; useful to spot a bad export
+    before its ratings reach the statistics.
+    """
+    checked = validate_ratings(rating_lines(spark, data_dir).select("file", "value"))
+    rejected = ~F.col("blank") & F.col("reason").isNotNull()
+    per_reason = [
+        F.count_if(rejected & (F.col("reason") == r)).cast("bigint").alias(f"n_{r}") for r in REASONS
+    ]
+    return checked.groupBy("file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("blank")).cast("bigint").alias("n_blank"),
+        F.count_if(F.col("reason").isNull()).cast("bigint").alias("n_valid"),
+        *per_reason,
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above.
 MOVIE_AVERAGE_RATINGS_SQL = RATING_CHECKED_CTE + """
 SELECT movie_id, avg(rating) AS avg_rating FROM rating_checked GROUP BY movie_id
@@ -244,3 +265,16 @@ DAILY_RATING_COUNTS_SQL = RATING_CHECKED_CTE + """
 SELECT CAST(ts AS DATE) AS day, count(*)::BIGINT AS n_ratings, avg(rating) AS avg_rating
 FROM valid_ratings GROUP BY 1
 """
+
+RATING_FILE_AUDIT_SQL = RATING_CHECKED_CTE + """
+SELECT file, count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE blank)::BIGINT AS n_blank,
+       count(*) FILTER (WHERE reason IS NULL)::BIGINT AS n_valid,
+       count(*) FILTER (WHERE NOT blank AND reason = 'fields')::BIGINT AS n_fields,
+       count(*) FILTER (WHERE NOT blank AND reason = 'user_id')::BIGINT AS n_user_id,
+       count(*) FILTER (WHERE NOT blank AND reason = 'movie_id')::BIGINT AS n_movie_id,
+       count(*) FILTER (WHERE NOT blank AND reason = 'rating')::BIGINT AS n_rating,
+       count(*) FILTER (WHERE NOT blank AND reason = 'ts')::BIGINT AS n_ts,
+       count(*) FILTER (WHERE NOT blank AND reason = 'range')::BIGINT AS n_range
+FROM rating_checked GROUP BY file
+"""

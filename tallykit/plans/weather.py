@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallykit.functions.dates import utc_date
 from tallykit.operators.bands import COLD, HOT, MILD, band, band_counts
 from tallykit.plans.sql_parts import LATEST_WEATHER_CTE, band_sql
 from tallykit.sources.tables import read_table
@@ -94,6 +95,30 @@ def approx_temperature_percentiles(
     )
 
 
+def weather_feed_quality(spark: SparkSession, data_dir: str, late_days: int = 1) -> DataFrame:
+    """Per station: rows delivered, station-days, exact repeats, corrected days, late rows.
+
+    A repeat is a delivered row identical to an earlier one; a corrected day
+    has rows with more than one ``loaded_at``; a row is late when it arrived
+    after the end of the day ``late_days`` after its ``obs_date`` (UTC).
+    Two aggregations, each partially reduced before its shuffle.
+    """
+    feed = weather(spark, data_dir)
+    arrival_day = utc_date(F.col("loaded_at"))
+    per_day = feed.groupBy("station", "obs_date").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("loaded_at").alias("_loads"),
+        F.count_if(F.datediff(arrival_day, F.col("obs_date")) > late_days).alias("_late"),
+    )
+    return per_day.groupBy("station").agg(
+        F.sum("_rows").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.sum(F.col("_rows") - F.col("_loads")).cast("bigint").alias("n_repeats"),
+        F.count_if(F.col("_loads") > 1).cast("bigint").alias("n_corrected_days"),
+        F.sum("_late").cast("bigint").alias("n_late_rows"),
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above.
 WEATHER_DAY_BANDS_SQL = f"""
 SELECT station, obs_date, loaded_at, temperature_max_c, {band_sql('temperature_max_c')} AS day_category
@@ -120,3 +145,13 @@ STATION_BAND_COUNTS_SQL = f"""
 SELECT station, {band_sql('temperature_max_c')} AS day_category, count(*)::BIGINT AS count
 FROM weather_daily GROUP BY 1, 2
 """
+WEATHER_FEED_QUALITY_SQL = """
+SELECT station, sum(r)::BIGINT AS n_rows, count(*)::BIGINT AS n_days,
+       sum(r - l)::BIGINT AS n_repeats, count(*) FILTER (WHERE l > 1)::BIGINT AS n_corrected_days,
+       sum(late)::BIGINT AS n_late_rows
+FROM (
+  SELECT station, obs_date, count(*) AS r, count(DISTINCT loaded_at) AS l,
+         count(*) FILTER (WHERE CAST(timezone('UTC', loaded_at) AS DATE) - obs_date > 1) AS late
+  FROM weather_daily GROUP BY station, obs_date
+) GROUP BY station
+"""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallykit.functions.dates import utc_date
 from tallykit.plans.ratings import DAILY_RATING_COUNTS_SQL, MOVIE_SUM_AND_COUNT_SQL, VALID_RATINGS_SQL
 from tallykit.session import new_folder
 from tallykit.sources.ratings import parse_ratings_loose, valid_ratings, validate_ratings
@@ -108,7 +109,7 @@ def run_daily_rating_counts(spark: SparkSession, source: str, schema, folders: S
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")
     )
     days = daily.select(
-        F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int")).alias("day"),
+        utc_date(F.col("w.start")).alias("day"),
         "n_ratings", "sum_rating",
     )
     run_until_caught_up(days, folders.checkpoint, lambda df, i: write_batch(df, folders.result, i), "update")
