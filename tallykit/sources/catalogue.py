@@ -7,7 +7,7 @@ Real CSV files go through ``sources.text.scan_csv_inferred``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallykit.functions.numbers import parse_int32
@@ -70,3 +70,8 @@ def film_genres(catalogue: DataFrame) -> DataFrame:
         .select("id", "genre")
         .distinct()
     )
+
+
+def scan_quoted_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Read catalogue text lines and parse their quoted fields (see ``parse_catalogue``)."""
+    return parse_catalogue(spark.read.text(path))

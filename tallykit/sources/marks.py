@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallykit.functions.numbers import parse_decimal
@@ -41,3 +41,25 @@ def mark_quarantine(lines: DataFrame, value: str = "value") -> DataFrame:
         .where(F.col("reason").isNotNull())
         .drop("student", "score")
     )
+
+
+def scan_subject_files(spark: SparkSession, paths_by_subject: dict[str, str]) -> DataFrame:
+    """Read one text file (or folder) per subject into mark lines labelled with it.
+
+    Columns: subject, file, line_no (order of the line within the read,
+    increasing through each file), value.  The subjects are unioned, so each
+    file is read by its own scan and no rows move between tasks.
+    """
+    parts = []
+    for subject, path in paths_by_subject.items():
+        lines = spark.read.text(path).select(
+            F.lit(subject).alias("subject"),
+            F.col("_metadata.file_path").alias("file"),
+            F.monotonically_increasing_id().alias("line_no"),
+            "value",
+        )
+        parts.append(lines)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from tallykit.plans import ratings, weather
-from tallykit.sources.text import scan_text_lines
+from tallykit.sources.catalogue import scan_quoted_fields
+from tallykit.sources.marks import check_mark_lines, scan_subject_files
+from tallykit.sources.text import scan_delimited, scan_text_lines
 
 
 def test_movie_means_from_raw_text_files(spark, scratch):
@@ -25,3 +27,34 @@ def test_band_counts_from_csv_with_inferred_types(spark, scratch):
         f.write(f"time,{column}\n2024-01-01,14.9\n2024-01-02,15\n2024-01-03,30\n2024-01-04,30.1\n2024-01-05,\n")
     got = {r["day_category"]: r["count"] for r in weather.hot_cold_mild_from_csv(spark, src, column).collect()}
     assert got == {"Frio": 1, "Templado": 3, "Caluroso": 1}
+
+
+def test_delimited_scan_types_every_field(spark, scratch):
+    src = os.path.join(scratch, "lines.txt")
+    with open(src, "w", encoding="utf-8") as f:
+        f.write("1::10::4.5::1420070400\n1::2\n1::2::x::4::extra\n123.0::7::3::5\n")
+    got = [tuple(r) for r in scan_delimited(spark, src, "user_id int, movie_id int, rating double, ts bigint").collect()]
+    assert got == [
+        (1, 10, 4.5, 1420070400, 4), (1, 2, None, None, 2), (1, 2, None, 4, 5), (None, 7, 3.0, 5, 4),
+    ]
+
+
+def test_subject_files_feed_the_mark_parser(spark, scratch):
+    # made-up names and marks for this test
+    paths = {}
+    for subject, text in {"Fisica": "Pedro,2\n\nRocio,5\n", "Ingles": "Rocio,4\n\t\nAna,x"}.items():
+        paths[subject] = os.path.join(scratch, f"{subject}.txt")
+        with open(paths[subject], "w", encoding="utf-8") as f:
+            f.write(text)
+    lines = scan_subject_files(spark, paths)
+    got = sorted((r["subject"], r["student"], r["score"], r["reason"]) for r in check_mark_lines(lines).collect())
+    assert got == [("Fisica", "Pedro", 2.0, None), ("Fisica", "Rocio", 5.0, None),
+                   ("Ingles", "Ana", None, "mark"), ("Ingles", "Rocio", 4.0, None)]
+
+
+def test_quoted_field_scan(spark, scratch):
+    src = os.path.join(scratch, "peliculas.txt")
+    with open(src, "w", encoding="utf-8") as f:
+        f.write('"1","Risas sin Fin","Dir","90"\n"2",x,"Sol","D","80"\n')
+    got = [(r["id"], r["title"], r["n_fields"]) for r in scan_quoted_fields(spark, src).collect()]
+    assert got == [(1, "Risas sin Fin", 4), (2, "Sol", 4)]
