@@ -10,6 +10,7 @@ row, and a student's marks are few.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -146,7 +147,9 @@ def student_marks_report(
     from one aggregation pass.
     """
     out = output or new_folder(spark, "student_marks_report")
-    m = marks(spark, data_dir)
+    # Every section reads the parsed marks; keep them once instead of
+    # re-reading and re-parsing the files for each section.
+    m = marks(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     preview = top_k_per_group(m, ["subject"], [F.col("file"), F.col("line_no")], 3).select(
         F.lit("preview").alias("section"),
         F.col("subject").alias("key"),
@@ -177,7 +180,10 @@ def student_marks_report(
     )
     report = preview.unionByName(student_sections).unionByName(failing_rows)
     report = report.unionByName(worst).unionByName(absent)
-    sink_csv(report, out)
+    try:
+        sink_csv(report, out)
+    finally:
+        m.unpersist()
     return read_csv_output(spark, out, REPORT_SCHEMA)
 
 
