@@ -18,6 +18,12 @@ def distinct_values(df: DataFrame, *cols: str) -> DataFrame:
     return df.select(*cols).distinct()
 
 
+def vocabulary_union(*word_lists: DataFrame, name: str = "word") -> DataFrame:
+    """Distinct words of whole lists (one column each), including items a zip would cut off."""
+    renamed = [w.select(F.col(w.columns[0]).alias(name)) for w in word_lists]
+    return union_all(*renamed).distinct()
+
+
 def words_of_pairs(df: DataFrame, left: str, right: str, name: str = "word") -> DataFrame:
     """Distinct words found on either side of the pairs (null counts as one word)."""
     return df.select(F.explode(F.array(F.col(left), F.col(right))).alias(name)).distinct()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallykit.functions.text import is_blank, words
+from tallykit.operators.filters import drop_blank_lines, word_lookup
 from tallykit.operators.ranking import top_k_per_group
 from tallykit.plans.sql_parts import BOOK_WORDS_CTE, words_sql
 from tallykit.session import new_folder
@@ -46,8 +47,7 @@ def tokenize_book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nonblank_book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with some character that is not Unicode white space, unchanged."""
-    lines = book_lines(spark, data_dir)
-    return lines.where(~is_blank(F.col("value"))).select("line_id", "book", "line_no", "value")
+    return drop_blank_lines(book_lines(spark, data_dir)).select("line_id", "book", "line_no", "value")
 
 
 def word_counts_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +114,7 @@ def book_word_lookup(spark: SparkSession, data_dir: str, word: str = "dios") ->
 
     Counts matches inside each line's word array, so nothing is exploded or shuffled.
     """
-    target = F.lower(F.lit(word))
-    hits = F.size(F.filter(words(F.col("value")), lambda w: w == target))
-    total = book_lines(spark, data_dir).agg(
-        F.coalesce(F.sum(hits), F.lit(0)).cast("bigint").alias("n")
-    )
-    return total.select(target.alias("word"), "n")
+    return word_lookup(book_lines(spark, data_dir), word)
 
 
 def frequent_book_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:

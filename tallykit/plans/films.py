@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallykit.functions.text import vowel_count
+from tallykit.operators.filters import filter_min_vowels
 from tallykit.operators.ranking import top_k_per_group
 from tallykit.plans.ratings import movie_means, rating_lines, valid_rating_rows
 from tallykit.plans.sql_parts import CATALOGUE_PARSED_CTE, RATING_CHECKED_CTE
@@ -41,7 +42,7 @@ def title_vowel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def titles_with_four_vowels(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Lines whose title has at least ``n`` counted vowels; the title as written."""
     c = catalogue(spark, data_dir).where(F.col("n_fields") >= 2)
-    return c.where(vowel_count(F.col("title")) >= n).select("line_id", "title")
+    return filter_min_vowels(c, "title", n).select("line_id", "title")
 
 
 def catalogue_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:

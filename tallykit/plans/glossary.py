@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallykit.functions.text import starts_with_vowel
 from tallykit.operators.indexing import dense_index
-from tallykit.operators.sets import words_of_pairs
+from tallykit.operators.filters import pairs_different, pairs_equal, words_non_vowel_initial, words_vowel_initial
+from tallykit.operators.sets import vocabulary_union, words_of_pairs
 from tallykit.plans.sql_parts import GLOSSARY_PAIRS_CTE
 from tallykit.session import new_folder
 from tallykit.sources.sinks import sink_text
@@ -50,12 +50,12 @@ def zip_glossary_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def equal_translation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = zip_glossary_lists(spark, data_dir)
-    return pairs.where(F.col("en").eqNullSafe(F.col("es"))).select("glossary", "position", "en", "es")
+    return pairs_equal(pairs, "en", "es").select("glossary", "position", "en", "es")
 
 
 def different_translation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = zip_glossary_lists(spark, data_dir)
-    return pairs.where(~F.col("en").eqNullSafe(F.col("es"))).select("glossary", "position", "en", "es")
+    return pairs_different(pairs, "en", "es").select("glossary", "position", "en", "es")
 
 
 def differing_pair_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +65,16 @@ def differing_pair_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glossary_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct words of all lists, paired or not; null is one word."""
-    return word_lists(spark, data_dir).select("word").distinct()
+    return vocabulary_union(word_lists(spark, data_dir).select("word"))
 
 
 def vowel_initial_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return glossary_vocabulary(spark, data_dir).where(starts_with_vowel(F.col("word")))
+    return words_vowel_initial(glossary_vocabulary(spark, data_dir))
 
 
 def non_vowel_initial_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complement of ``vowel_initial_words``: null, '' and accented vowels included."""
-    return glossary_vocabulary(spark, data_dir).where(~starts_with_vowel(F.col("word")))
+    return words_non_vowel_initial(glossary_vocabulary(spark, data_dir))
 
 
 def translation_pair_folders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -88,13 +88,13 @@ def translation_pair_folders(spark: SparkSession, data_dir: str, output: str | N
     out = output or new_folder(spark, "translation_pairs")
     lists = word_lists(spark, data_dir)
     pairs = zip_lists(lists)
-    equal = F.col("en").eqNullSafe(F.col("es"))
-    vocabulary = lists.select("word").distinct()
-    sink_text(pairs.where(equal), f"{out}/same_words", "en", "es")
-    sink_text(pairs.where(~equal), f"{out}/different_pairs", "en", "es")
-    sink_text(words_of_pairs(pairs.where(~equal), "en", "es"), f"{out}/distinct_words", "word")
-    sink_text(vocabulary.where(starts_with_vowel(F.col("word"))), f"{out}/vowels", "word")
-    sink_text(vocabulary.where(~starts_with_vowel(F.col("word"))), f"{out}/consonants", "word")
+    vocabulary = vocabulary_union(lists.select("word"))
+    different = pairs_different(pairs, "en", "es")
+    sink_text(pairs_equal(pairs, "en", "es"), f"{out}/same_words", "en", "es")
+    sink_text(different, f"{out}/different_pairs", "en", "es")
+    sink_text(words_of_pairs(different, "en", "es"), f"{out}/distinct_words", "word")
+    sink_text(words_vowel_initial(vocabulary), f"{out}/vowels", "word")
+    sink_text(words_non_vowel_initial(vocabulary), f"{out}/consonants", "word")
     saved = spark.read.text([f"{out}/{name}" for name in PAIR_FOLDERS])
     return saved.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1).alias("folder"),

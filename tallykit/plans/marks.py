@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallykit.functions.numbers import round_half_even
+from tallykit.operators.aggregates import (
+    count_at_least_by_key,
+    distinct_groups_by_key,
+    failing_keys_by_group,
+    min_by_key,
+    rounded_mean_by_key,
+)
 from tallykit.operators.ranking import ordered_list, top_k_per_group
 from tallykit.operators.sets import keys_absent_from
 from tallykit.plans.sql_parts import MARK_CHECKED_CTE
@@ -61,20 +68,17 @@ def parse_mark_lines(spark: SparkSession, data_dir: str, quarantine: str | None
 
 
 def lowest_mark_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marks(spark, data_dir).groupBy("student").agg(F.min("score").alias("min_score"))
+    return min_by_key(marks(spark, data_dir), "student", "score", "min_score")
 
 
 def mean_mark_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of all marks, repeats included, rounded to 2 decimals like Python's ``round``."""
-    return marks(spark, data_dir).groupBy("student").agg(
-        round_half_even(F.avg("score"), 2).alias("mean_score")
-    )
+    return rounded_mean_by_key(marks(spark, data_dir), "student", "score", 2, "mean_score")
 
 
 def failing_counts(m: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
     """Per subject with marks: distinct students with a mark below ``pass_mark`` (0 if none)."""
-    failing = F.when(F.col("score") < pass_mark, F.col("student"))
-    return m.groupBy("subject").agg(F.count_distinct(failing).alias("n"))
+    return failing_keys_by_group(m, "subject", "student", "score", pass_mark)
 
 
 def failing_students_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +92,7 @@ def hardest_subject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_marks_per_student(spark: SparkSession, data_dir: str, high_mark: float = HIGH_MARK) -> DataFrame:
     """Per student, how many marks are >= ``high_mark``; students with none get 0."""
-    return marks(spark, data_dir).groupBy("student").agg(
-        F.count_if(F.col("score") >= high_mark).cast("bigint").alias("n")
-    )
+    return count_at_least_by_key(marks(spark, data_dir), "student", "score", high_mark)
 
 
 def students_absent_from_subject(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +102,7 @@ def students_absent_from_subject(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def subjects_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marks(spark, data_dir).groupBy("student").agg(
-        F.count_distinct("subject").alias("n_subjects")
-    )
+    return distinct_groups_by_key(marks(spark, data_dir), "student", "subject", "n_subjects")
 
 
 def marks_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
