@@ -35,7 +35,9 @@ def test_only_the_gcd_jobs_use_arrow_batches(spark, sf0001):
 
 def test_rating_scan_reads_only_the_line_text(spark, sf0001):
     plan = plan_of(ratings.movie_rating_stats(spark, sf0001))
-    assert "ReadSchema: struct<value:string>" in plan
+    # the line id is read only to spread a small single-split table over the cores
+    assert "ReadSchema: struct<value:string>" in plan or "ReadSchema: struct<line_id:bigint,value:string>" in plan
+    assert "file:string" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
 def test_weather_scan_is_pruned_and_band_counts_are_partial(spark, sf0001):
