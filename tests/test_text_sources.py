@@ -53,8 +53,9 @@ def test_subject_files_feed_the_mark_parser(spark, scratch):
 
 
 def test_quoted_field_scan(spark, scratch):
-    src = os.path.join(scratch, "peliculas.txt")
+    # made-up catalogue lines; the second has an unquoted field that shifts positions
+    src = os.path.join(scratch, "catalogue.txt")
     with open(src, "w", encoding="utf-8") as f:
-        f.write('"1","Risas sin Fin","Dir","90"\n"2",x,"Sol","D","80"\n')
+        f.write('"1","Luna de Papel","Dir","90"\n"2",x,"Sol","D","80"\n')
     got = [(r["id"], r["title"], r["n_fields"]) for r in scan_quoted_fields(spark, src).collect()]
-    assert got == [(1, "Risas sin Fin", 4), (2, "Sol", 4)]
+    assert got == [(1, "Luna de Papel", 4), (2, "Sol", 4)]
