@@ -2,7 +2,7 @@
 
     python -m tallykit list
     python -m tallykit run movies_rated_above_three /data/exports --show 20
-    spark-submit -m tallykit run top_words_per_book /data/exports --output /shared/top_words
+    spark-submit --py-files tallykit.zip tallykit/__main__.py run top_words_per_book /data/exports --output /shared/top_words
 
 A job is any public function of ``tallykit.plans`` or ``tallykit.streaming``
 that takes ``(spark, data_dir)``.  ``--output`` writes the result as Parquet
