@@ -29,12 +29,18 @@ def weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_per_station_day(feed: DataFrame) -> DataFrame:
-    """One row per (station, obs_date): the delivered row with the latest ``loaded_at``."""
-    rest = [c for c in WEATHER_COLUMNS if c not in ("station", "obs_date")]
+    """One row per (station, obs_date): the delivered row with the latest ``loaded_at``.
+
+    Rows tied on the latest ``loaded_at`` are identical, so taking each column
+    with its own ``max_by`` gives the values of that one row; the fixed-width
+    buffers let Spark hash-aggregate (partially, before the shuffle) instead
+    of sorting every task's rows.
+    """
+    rest = [c for c in WEATHER_COLUMNS if c not in ("station", "obs_date", "loaded_at")]
     latest = feed.groupBy("station", "obs_date").agg(
-        F.max_by(F.struct(*rest), F.col("loaded_at")).alias("_row")
+        *[F.max_by(c, "loaded_at").alias(c) for c in rest], F.max("loaded_at").alias("loaded_at")
     )
-    return latest.select("station", "obs_date", *[F.col(f"_row.{c}").alias(c) for c in rest])
+    return latest.select("station", "obs_date", *rest, "loaded_at")
 
 
 def weather_day_bands(spark: SparkSession, data_dir: str) -> DataFrame:
