@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from tallykit.functions.dates import utc_date
 from tallykit.plans.sql_parts import RATING_CHECKED_CTE
 from tallykit.session import new_folder
 from tallykit.sources.ratings import (
@@ -195,6 +196,14 @@ def approx_median_rating_per_movie(
     )
 
 
+def movie_rating_trend_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie and UTC calendar year of rating time: valid ratings and their mean."""
+    valid = valid_rating_rows(spark, data_dir)
+    return valid.groupBy("movie_id", F.year(utc_date(F.col("ts"))).alias("year")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
+    )
+
+
 def rating_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: lines, blank lines, valid lines and rejected lines by reason.
 
@@ -287,3 +296,8 @@ SELECT file, count(*)::BIGINT AS n_lines,
        count(*) FILTER (WHERE NOT blank AND reason = 'range')::BIGINT AS n_range
 FROM rating_checked GROUP BY file
 """
+
+MOVIE_RATING_TREND_PER_YEAR_SQL = RATING_CHECKED_CTE + """
+SELECT movie_id, year(ts)::INTEGER AS year, count(*)::BIGINT AS n_ratings, avg(rating) AS avg_rating
+FROM valid_ratings GROUP BY 1, 2
+"""

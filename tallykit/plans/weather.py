@@ -84,6 +84,22 @@ def yearly_band_counts_per_station(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def monthly_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month of the cleaned feed: days, and min, mean and max of the daily maximum.
+
+    Null and NaN maxima are left out of the three statistics but the day counts.
+    """
+    days = latest_weather_per_station_day(spark, data_dir)
+    t = F.col("temperature_max_c")
+    known = F.when(t.isNotNull() & ~F.isnan(t), t)
+    return days.groupBy("station", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min(known).alias("min_max_c"),
+        F.avg(known).alias("mean_max_c"),
+        F.max(known).alias("max_max_c"),
+    )
+
+
 def approx_temperature_percentiles(
     spark: SparkSession, data_dir: str, accuracy: int = 10000
 ) -> DataFrame:
@@ -161,3 +177,10 @@ FROM (
   FROM weather_daily GROUP BY station, obs_date
 ) GROUP BY station
 """
+MONTHLY_TEMPERATURE_SUMMARY_SQL = LATEST_WEATHER_CTE + """
+SELECT station, year(obs_date)::INTEGER AS year, month(obs_date)::INTEGER AS month, count(*)::BIGINT AS days,
+       min(CASE WHEN NOT isnan(temperature_max_c) THEN temperature_max_c END) AS min_max_c,
+       avg(CASE WHEN NOT isnan(temperature_max_c) THEN temperature_max_c END) AS mean_max_c,
+       max(CASE WHEN NOT isnan(temperature_max_c) THEN temperature_max_c END) AS max_max_c
+FROM latest_weather GROUP BY 1, 2, 3
+"""

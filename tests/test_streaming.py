@@ -11,6 +11,7 @@ from tallykit.plans import ratings
 from tallykit.streaming import books as sbooks
 from tallykit.streaming import ratings as sratings
 from tallykit.streaming import weather as sweather
+from tallykit.streaming.common import write_batch
 from tallykit.streaming.ratings import StreamFolders
 from tests.tables import RATING_DDL, rating_rows
 
@@ -93,3 +94,12 @@ def test_latest_weather_late_correction_wins(spark, scratch):
     sweather.run_latest_weather(spark, landing, schema, folders, max_files=1)
     got = [r["temperature_max_c"] for r in sweather.latest_weather_table(spark, folders).collect()]
     assert got == [20.0]
+
+
+def test_a_replayed_batch_is_written_once(spark, scratch):
+    out = os.path.join(scratch, "table")
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_batch(batch, out, 0)
+    write_batch(batch.where("k = 1"), out, 1)
+    write_batch(batch.where("k = 1"), out, 1)  # the same batch again after a failure
+    assert sorted(r["k"] for r in spark.read.parquet(out).collect()) == [1, 1, 2]
