@@ -6,11 +6,13 @@ import os
 import tempfile
 
 
-def table_folder(spark, **tables) -> str:
-    """Write each (rows, ddl) pair as <folder>/<name>.parquet and return the folder."""
+def table_folder(spark, parts: int = 1, **tables) -> str:
+    """Write each (rows, ddl) pair as <folder>/<name>.parquet in ``parts`` files; return the folder."""
     folder = tempfile.mkdtemp(prefix="tallykit-tables-")
     for name, (rows, ddl) in tables.items():
-        spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+        df = spark.createDataFrame(rows, ddl)
+        df = df.coalesce(1) if parts == 1 else df.repartition(parts)
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
