@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallykit.functions.text import first_char, split_items, strip_ws
+from tallykit.operators.aggregates import row_count
 from tallykit.operators.ranking import ordered_list
 from tallykit.operators.sampling import sample_distinct, sample_with_replacement
+from tallykit.operators.sets import distinct_values
 from tallykit.plans.sql_parts import NAME_ITEMS_CTE
 from tallykit.sources.tables import read_table
 
@@ -30,12 +32,12 @@ def split_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_name_lists(spark, data_dir).select("name").distinct()
+    return distinct_values(split_name_lists(spark, data_dir), "name")
 
 
 def name_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: number of name items, repeats and empty items included."""
-    return split_name_lists(spark, data_dir).agg(F.count(F.lit(1)).alias("n"))
+    return row_count(split_name_lists(spark, data_dir))
 
 
 def name_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

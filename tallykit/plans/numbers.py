@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallykit.functions.numbers import gcd, gcd_of_list
 from tallykit.operators.ranking import max_value, top_k_distinct, top_k_per_group, top_k_tail
+from tallykit.operators.sets import distinct_values
 from tallykit.sources.tables import read_table
 
 # The per-task GCD fold runs in Python workers; ship it by value.
@@ -41,7 +42,7 @@ def top_five_tail(spark: SparkSession, data_dir: str, k: int = 5, m: int = 2) ->
 
 
 def distinct_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return number_bag(spark, data_dir).select("value").distinct()
+    return distinct_values(number_bag(spark, data_dir), "value")
 
 
 def top_five_distinct_per_batch(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from tallykit.functions.dates import utc_date
+from tallykit.operators.aggregates import mean_above, mean_by_key
 from tallykit.plans.sql_parts import RATING_CHECKED_CTE
 from tallykit.session import new_folder
 from tallykit.sources.ratings import (
@@ -52,8 +53,7 @@ def movie_means(lines: DataFrame) -> DataFrame:
     Every line counts, repeated and out-of-range ones too, as in a plain
     average over the export.
     """
-    parsed = parse_ratings_loose(lines.select("value"))
-    return parsed.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
+    return mean_by_key(parse_ratings_loose(lines.select("value")), "movie_id", "rating", "avg_rating")
 
 
 def movie_average_ratings_from_text(
@@ -91,7 +91,8 @@ def movies_rated_above_three(
     first ``preview`` rows of the written result, and returns it.
     """
     out = output or new_folder(spark, "movies_rated_above_three")
-    above = movie_means(rating_lines(spark, data_dir)).where(F.col("avg_rating") > threshold)
+    parsed = parse_ratings_loose(rating_lines(spark, data_dir).select("value"))
+    above = mean_above(parsed, "movie_id", "rating", threshold, "avg_rating")
     sink_csv(above, out)
     result = read_csv_output(spark, out, MOVIE_AVERAGE_SCHEMA)
     if preview:
