@@ -62,3 +62,14 @@ def latest_by_batch(table: DataFrame, keys: Sequence[str], values: Sequence[str]
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
     )
     return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+
+
+def compact(current: DataFrame, output: str) -> DataFrame:
+    """Write the current view of a result table as one snapshot at ``output``.
+
+    A long-running stream adds a partition per batch; readers of the
+    snapshot (plus any newer batches) no longer scan the whole history.
+    The write refuses an existing folder, so no earlier snapshot is lost.
+    """
+    current.write.mode("errorifexists").parquet(output)
+    return current.sparkSession.read.parquet(output)

@@ -12,7 +12,7 @@ from tallykit.plans.weather import (
     latest_per_station_day,
 )
 from tallykit.sources.tables import stream_path, table_path
-from tallykit.streaming.common import file_stream, latest_by_batch, run_until_caught_up, write_batch
+from tallykit.streaming.common import compact, file_stream, latest_by_batch, run_until_caught_up, write_batch
 from tallykit.streaming.ratings import StreamFolders
 
 
@@ -59,8 +59,7 @@ def latest_weather_table(spark: SparkSession, folders: StreamFolders) -> DataFra
 
 def compact_latest_weather(spark: SparkSession, folders: StreamFolders, output: str) -> DataFrame:
     """Fold the stored upserts into one snapshot table at ``output`` and read it back."""
-    latest_weather_table(spark, folders).write.mode("errorifexists").parquet(output)
-    return spark.read.parquet(output)
+    return compact(latest_weather_table(spark, folders), output)
 
 
 def streaming_latest_weather_per_station_day(spark: SparkSession, data_dir: str, folders: StreamFolders | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from tallykit.plans import ratings
 from tallykit.streaming import books as sbooks
 from tallykit.streaming import ratings as sratings
 from tallykit.streaming import weather as sweather
-from tallykit.streaming.common import write_batch
+from tallykit.streaming.common import compact, write_batch
 from tallykit.streaming.ratings import StreamFolders
 from tests.tables import RATING_DDL, rating_rows
 
@@ -103,3 +103,15 @@ def test_a_replayed_batch_is_written_once(spark, scratch):
     write_batch(batch.where("k = 1"), out, 1)
     write_batch(batch.where("k = 1"), out, 1)  # the same batch again after a failure
     assert sorted(r["k"] for r in spark.read.parquet(out).collect()) == [1, 1, 2]
+
+
+def test_compacted_snapshot_equals_the_current_view(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    folders = StreamFolders(os.path.join(scratch, "cp"), os.path.join(scratch, "out"))
+    drop(spark, landing, rating_rows(["1::10::4::1", "2::11::2::2"], "a.dat", 1), RATING_DDL)
+    drop(spark, landing, rating_rows(["3::10::5::3"], "b.dat", 10), RATING_DDL)
+    schema = spark.read.parquet(landing).schema
+    sratings.run_movie_averages(spark, landing, schema, folders, max_files=1)
+    current = sratings.movie_averages_table(spark, folders)
+    snapshot = compact(current, os.path.join(scratch, "snapshot"))
+    assert rows_of(snapshot) == rows_of(current)
