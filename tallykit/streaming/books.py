@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallykit.functions.text import words
 from tallykit.plans.books import BOOK_WORD_RANKING_SQL
 from tallykit.sources.tables import stream_path, table_path
-from tallykit.streaming.common import file_stream, latest_by_batch, run_until_caught_up, write_batch
+from tallykit.streaming.common import FILES_PER_BATCH, file_stream, latest_by_batch, run_until_caught_up, write_batch
 from tallykit.streaming.ratings import StreamFolders
 
 
-def run_word_counts(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = None) -> None:
+def run_word_counts(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = FILES_PER_BATCH) -> None:
     """Running occurrences per word, kept in streaming state; changes written per batch."""
     lines = file_stream(spark, source, schema, max_files)
     counts = lines.select(F.explode(words(F.col("value"))).alias("word")).groupBy("word").agg(

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def file_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Parquet files under ``source`` (a folder or glob) as a stream."""
+# Files read per micro-batch by default: a backlog is worked off in bounded
+# batches (``availableNow`` honours the limit) instead of one huge batch.
+FILES_PER_BATCH = 100
+
+
+def file_stream(
+    spark: SparkSession, source: str, schema: StructType, max_files: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """Parquet files under ``source`` (a folder or glob) as a stream, ``max_files`` per batch."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

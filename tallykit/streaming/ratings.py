@@ -12,7 +12,7 @@ from tallykit.plans.ratings import DAILY_RATING_COUNTS_SQL, MOVIE_SUM_AND_COUNT_
 from tallykit.session import new_folder
 from tallykit.sources.ratings import parse_ratings_loose, valid_ratings, validate_ratings
 from tallykit.sources.tables import stream_path, table_path
-from tallykit.streaming.common import file_stream, latest_by_batch, run_until_caught_up, write_batch
+from tallykit.streaming.common import FILES_PER_BATCH, file_stream, latest_by_batch, run_until_caught_up, write_batch
 
 # How late, in rating time, a line may arrive and still be counted.
 LATENESS = "90 days"
@@ -38,7 +38,7 @@ def _schema(spark: SparkSession, data_dir: str):
 
 # ---------------------------------------------------------------- movie means
 
-def run_movie_averages(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = None) -> None:
+def run_movie_averages(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = FILES_PER_BATCH) -> None:
     """Keep per-movie rating count and sum in streaming state; write changes per batch."""
     lines = file_stream(spark, source, schema, max_files)
     sums = parse_ratings_loose(lines.select("value")).groupBy("movie_id").agg(
@@ -65,7 +65,7 @@ def streaming_movie_averages(spark: SparkSession, data_dir: str, folders: Stream
 
 # ---------------------------------------------------------------- exactly-once ingest
 
-def run_rating_ingest(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = None) -> None:
+def run_rating_ingest(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = FILES_PER_BATCH) -> None:
     """Append valid typed ratings and quarantined lines, each batch exactly once."""
     lines = file_stream(spark, source, schema, max_files).select("line_id", "file", "line_no", "value")
 
@@ -97,7 +97,7 @@ def restartable_rating_ingest(spark: SparkSession, data_dir: str, folders: Strea
 
 # ---------------------------------------------------------------- daily counts
 
-def run_daily_rating_counts(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = None) -> None:
+def run_daily_rating_counts(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = FILES_PER_BATCH) -> None:
     """Per UTC day of rating time: count and sum of valid ratings.
 
     The watermark lets lines arrive up to ``LATENESS`` late and lets Spark drop

@@ -12,7 +12,7 @@ from tallykit.plans.weather import (
     latest_per_station_day,
 )
 from tallykit.sources.tables import stream_path, table_path
-from tallykit.streaming.common import compact, file_stream, latest_by_batch, run_until_caught_up, write_batch
+from tallykit.streaming.common import FILES_PER_BATCH, compact, file_stream, latest_by_batch, run_until_caught_up, write_batch
 from tallykit.streaming.ratings import StreamFolders
 
 
@@ -20,7 +20,7 @@ def _schema(spark: SparkSession, data_dir: str):
     return spark.read.parquet(table_path(data_dir, "weather_daily")).schema
 
 
-def run_band_counts(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = None) -> None:
+def run_band_counts(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = FILES_PER_BATCH) -> None:
     """Running rows per (station, band), kept in streaming state."""
     feed = file_stream(spark, source, schema, max_files)
     counts = feed.groupBy("station", band(F.col("temperature_max_c")).alias("day_category")).agg(
@@ -40,7 +40,7 @@ def streaming_weather_band_counts(spark: SparkSession, data_dir: str, folders: S
     return band_counts_table(spark, f)
 
 
-def run_latest_weather(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = None) -> None:
+def run_latest_weather(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = FILES_PER_BATCH) -> None:
     """Upsert each batch's newest row per station-day into the stored table.
 
     Each batch writes only its own winners; the table is resolved on read by
