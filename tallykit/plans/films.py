@@ -88,6 +88,24 @@ def top_rated_movies_per_genre(spark: SparkSession, data_dir: str, k: int = 5) -
     return ranked.select("genre", "rank", "movie_id", "n_ratings", "avg_rating")
 
 
+def user_genre_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and genre: valid ratings the user gave to films of that genre, and their mean.
+
+    Ratings are first reduced to one (count, sum) row per user and movie, then
+    joined to the film genres (one row per film and genre), so a movie rated
+    by very many users is joined as pre-aggregated rows; adaptive execution
+    splits a skewed join partition if the genre side is too large to broadcast.
+    """
+    per_pair = valid_rating_rows(spark, data_dir).groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    films = film_genres(catalogue(spark, data_dir))
+    joined = per_pair.join(films, per_pair["movie_id"] == films["id"])
+    return joined.groupBy("user_id", "genre").agg(
+        F.sum("n").cast("bigint").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating")
+    )
+
+
 def catalogue_titles_rated_above_three(
     spark: SparkSession, data_dir: str, threshold: float = 3.0
 ) -> DataFrame:
@@ -138,3 +156,7 @@ FROM (SELECT movie_id, avg(rating) AS avg_rating FROM rating_checked GROUP BY mo
       HAVING avg(rating) > 3) m
 JOIN catalogue c ON c.id = m.movie_id
 """
+USER_GENRE_PREFERENCES_SQL = _RATED + """
+SELECT v.user_id, f.genre, count(*)::BIGINT AS n_ratings, avg(v.rating) AS avg_rating
+FROM valid_ratings v JOIN film_genres f ON v.movie_id = f.id GROUP BY v.user_id, f.genre
+"""
