@@ -64,11 +64,11 @@ def latest_by_batch(table: DataFrame, keys: Sequence[str], values: Sequence[str]
 
     Update-mode aggregations emit a key's full new value whenever it
     changes, so the newest batch holding a key holds its current value.
+    A key appears at most once per batch, so taking each value column with
+    its own ``max_by`` reads one row; fixed-width buffers keep it a hash
+    aggregate.
     """
-    latest = table.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
-    )
-    return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+    return table.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
 
 
 def compact(current: DataFrame, output: str) -> DataFrame:
