@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallykit.functions.numbers import parse_int32
 from tallykit.functions.text import split_items, strip_ws
+from tallykit.sources.parsing import parse_once
 
 # A field: a quote, any run of non-quote characters, a quote.
 QUOTED_FIELD = r'"([^"]*)"'
@@ -38,7 +39,7 @@ def parse_catalogue(df: DataFrame, value: str = "value") -> DataFrame:
     generator), however many later filters look at the fields.
     """
     fields = F.regexp_extract_all(F.col(value), F.lit(QUOTED_FIELD), 1)
-    extracted = df.select("*", F.inline(F.array(F.struct(fields.alias("fields")))))
+    extracted = parse_once(df, F.struct(fields.alias("fields")))
     f = F.col("fields")
     return extracted.select(
         "*",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallykit.functions.numbers import parse_decimal
 from tallykit.functions.text import field, is_blank, strip_ws
-from tallykit.sources.ratings import parse_once
+from tallykit.sources.parsing import parse_once
 
 
 def check_mark_lines(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallykit.functions.numbers import parse_decimal, parse_int32, parse_int64
 from tallykit.functions.text import field, field_count, is_blank
+from tallykit.sources.parsing import parse_once
 
 FIELD_SEPARATOR = "::"
 
@@ -26,16 +27,6 @@ REASONS = ("fields", "user_id", "movie_id", "rating", "ts", "range")
 _MAX_TS_SECONDS = 9_223_372_036_854
 
 
-def parse_once(df: DataFrame, parsed: Column) -> DataFrame:
-    """Add the fields of the struct ``parsed``, evaluated once per row.
-
-    A filter on plain derived columns would be pushed below their projection
-    with every parse expression copied into it; the fields come out of a
-    one-element generator instead, which filters cannot be pushed through.
-    """
-    return df.select("*", F.inline(F.array(parsed)))
-
-
 def epoch_to_timestamp(seconds: Column) -> Column:
     """UTC timestamp of epoch seconds; null when out of TIMESTAMP range."""
     return F.when(F.abs(seconds) <= F.lit(_MAX_TS_SECONDS), F.timestamp_seconds(seconds))
@@ -65,7 +56,7 @@ def _rating_fields(v: Column) -> list[Column]:
     ]
 
 
-def rating_reason(df: DataFrame) -> Column:
+def rating_reason() -> Column:
     """First failing reason of a parsed line (null when the line is valid)."""
     return (
         F.when(F.col("n_fields") < 4, F.lit("fields"))
@@ -85,7 +76,7 @@ def validate_ratings(lines: DataFrame, value: str = "value") -> DataFrame:
     """
     parsed = parse_once(lines, F.struct(*_rating_fields(F.col(value))))
     return parsed.withColumn("blank", is_blank(F.col(value))).withColumn(
-        "reason", rating_reason(parsed)
+        "reason", rating_reason()
     )
 
 
