@@ -92,6 +92,17 @@ def top_words_per_book(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return ranked.select("book", "rank", "word", "n")
 
 
+def word_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book and word: the line number where the word first occurs, and its occurrences.
+
+    One aggregation keyed by (book, word), partially reduced in every task.
+    """
+    occ = word_occurrences(book_lines(spark, data_dir), "book", "line_no")
+    return occ.groupBy("book", "word").agg(
+        F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("n")
+    )
+
+
 def book_word_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whole vocabulary ranked by frequency, saved as text lines ``n<TAB>word``.
 
@@ -194,3 +205,9 @@ FROM (
   SELECT book, count(DISTINCT word)::BIGINT AS n_distinct FROM book_words GROUP BY book
 ) d ON l.book = d.book
 """
+
+WORD_FIRST_LINES_SQL = f"""
+SELECT book, word, min(line_no) AS first_line_no, count(*)::BIGINT AS n
+FROM (SELECT book, line_no, unnest({words_sql(_FINAL_SIGMA_FIX)}) AS word FROM book_lines)
+GROUP BY book, word
+"""
