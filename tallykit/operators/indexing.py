@@ -79,3 +79,48 @@ def zip_by_position(
     li = dense_index(left, [order_by], partition_by, name)
     ri = dense_index(right, [order_by], partition_by, name)
     return li.join(ri, [*partition_by, name], "inner")
+
+
+def running_sum(
+    df: DataFrame,
+    value: str,
+    order_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+    name: str = "running",
+    num_slices: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows up to and including each row.
+
+    Rows are summed within each ``partition_by`` group in ``order_by`` order
+    (unique within a group).  As in ``dense_index``, rows are range-partitioned
+    and checkpointed, each task sums its own slice, and slice totals from a
+    small table give each slice its starting offset, so a group holding a
+    large share of the rows is summed by many tasks.
+    """
+    spark = df.sparkSession
+    from tallykit.session import shared_folder
+
+    shared_folder(spark)
+    keys = [*partition_by, *order_by]
+    slices = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(slices, *keys)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    totals = ranged.groupBy(*partition_by, "_slice").agg(F.sum(value).alias("_total"))
+    before = Window.partitionBy(*partition_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    if not partition_by:
+        before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *partition_by, "_slice", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
+    )
+    upto = Window.partitionBy(*partition_by, "_slice").orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = ranged.withColumn("_local", F.sum(value).over(upto))
+    return (
+        local.join(offsets, [*partition_by, "_slice"])
+        .withColumn(name, F.col("_offset") + F.col("_local"))
+        .drop("_slice", "_offset", "_local")
+    )

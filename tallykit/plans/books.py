@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallykit.functions.text import is_blank, words
 from tallykit.operators.filters import drop_blank_lines, word_lookup
+from tallykit.operators.indexing import running_sum
 from tallykit.operators.ranking import top_k_per_group
 from tallykit.plans.sql_parts import BOOK_WORDS_CTE, words_sql
 from tallykit.session import new_folder
@@ -103,6 +104,26 @@ def word_first_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vocabulary_growth_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book and line: words first seen on that line, and distinct words seen so far.
+
+    New words per line come from each word's first line; the running total
+    uses a range-partitioned running sum, so a very long book is not summed
+    by a single task.
+    """
+    first = word_first_lines(spark, data_dir)
+    new = first.groupBy("book", F.col("first_line_no").alias("line_no")).agg(
+        F.count(F.lit(1)).alias("new_words")
+    )
+    lines = book_lines(spark, data_dir).select("book", "line_no")
+    per_line = lines.join(new, ["book", "line_no"], "left").select(
+        "book", "line_no", F.coalesce(F.col("new_words"), F.lit(0)).cast("bigint").alias("new_words")
+    )
+    return running_sum(per_line, "new_words", ["line_no"], ["book"], "distinct_words").select(
+        "book", "line_no", "new_words", F.col("distinct_words").cast("bigint").alias("distinct_words")
+    )
+
+
 def book_word_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whole vocabulary ranked by frequency, saved as text lines ``n<TAB>word``.
 
@@ -211,3 +232,19 @@ SELECT book, word, min(line_no) AS first_line_no, count(*)::BIGINT AS n
 FROM (SELECT book, line_no, unnest({words_sql(_FINAL_SIGMA_FIX)}) AS word FROM book_lines)
 GROUP BY book, word
 """
+
+VOCABULARY_GROWTH_PER_BOOK_SQL = f"""
+WITH first_lines AS (
+  SELECT book, word, min(line_no) AS line_no
+  FROM (SELECT book, line_no, unnest({words_sql(_FINAL_SIGMA_FIX)}) AS word FROM book_lines)
+  GROUP BY book, word
+), per_line AS (
+  SELECT l.book, l.line_no, coalesce(n.new_words, 0)::BIGINT AS new_words
+  FROM book_lines l
+  LEFT JOIN (SELECT book, line_no, count(*) AS new_words FROM first_lines GROUP BY book, line_no) n
+    ON l.book = n.book AND l.line_no = n.line_no
+)
+SELECT book, line_no, new_words,
+       sum(new_words) OVER (PARTITION BY book ORDER BY line_no)::BIGINT AS distinct_words
+FROM per_line
+"""

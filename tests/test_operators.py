@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tallykit.operators.indexing import dense_index, zip_by_position
+from tallykit.operators.indexing import dense_index, running_sum, zip_by_position
 from tallykit.operators.ranking import top_k_distinct, top_k_tail
 from tallykit.operators.sampling import sample_distinct, sample_with_replacement
 from tallykit.operators.sets import keys_absent_from
@@ -29,6 +29,21 @@ def test_dense_index_without_groups(spark):
     assert got == [(-4, 0), (3, 1), (9, 2), (50, 3), (1000, 4)]
 
 
+def test_running_sum_matches_brute_force(spark):
+    rng = random.Random(3)
+    # one group holds most rows, as a hot key would
+    rows = [("hot" if rng.random() < 0.6 else f"g{rng.randrange(10)}", p, rng.randrange(-5, 20)) for p in rng.sample(range(10**6), 2000)]
+    df = spark.createDataFrame(rows, "g string, pos bigint, v bigint").repartition(4)
+    got = {(r["g"], r["pos"]): r["s"] for r in running_sum(df, "v", ["pos"], ["g"], "s", num_slices=6).collect()}
+    want = {}
+    for g in {g for g, _, _ in rows}:
+        total = 0
+        for p, v in sorted((p, v) for gg, p, v in rows if gg == g):
+            total += v
+            want[(g, p)] = total
+    assert got == want
+
+
 def test_zip_stops_at_the_shorter_list(spark):
     left = spark.createDataFrame([("g", 10, "a"), ("g", 20, "b"), ("g", 30, "c")], "k string, pos bigint, l string")
     right = spark.createDataFrame([("g", 5, "x"), ("g", 7, "y")], "k string, pos bigint, r string")
