@@ -65,14 +65,15 @@ def book_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     line_stats = lines.groupBy("book").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(~is_blank(F.col("value"))).cast("bigint").alias("n_nonblank"),
-        F.sum(F.size(words(F.col("value")))).cast("bigint").alias("n_words"),
     )
-    distinct = (
-        word_occurrences(lines, "book").distinct()
-        .groupBy("book").agg(F.count(F.lit(1)).alias("n_distinct"))
+    # one tokenization pass gives both the occurrences and the distinct words
+    per_word = word_occurrences(lines, "book").groupBy("book", "word").agg(F.count(F.lit(1)).alias("n"))
+    word_stats = per_word.groupBy("book").agg(
+        F.sum("n").cast("bigint").alias("n_words"), F.count(F.lit(1)).alias("n_distinct")
     )
-    return line_stats.join(distinct, "book", "left").select(
-        "book", "n_lines", "n_nonblank", "n_words",
+    return line_stats.join(word_stats, "book", "left").select(
+        "book", "n_lines", "n_nonblank",
+        F.coalesce(F.col("n_words"), F.lit(0)).cast("bigint").alias("n_words"),
         F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint").alias("n_distinct"),
     )
 
