@@ -24,6 +24,7 @@ def rounded_mean_by_key(df: DataFrame, key: str, value: str, digits: int = 2, na
 
 
 def min_by_key(df: DataFrame, key: str, value: str, name: str = "min") -> DataFrame:
+    """Lowest value per key."""
     return df.groupBy(key).agg(F.min(value).alias(name))
 
 
@@ -41,6 +42,7 @@ def failing_keys_by_group(
 
 
 def distinct_groups_by_key(df: DataFrame, key: str, group: str, name: str = "n") -> DataFrame:
+    """Number of different groups per key."""
     return df.groupBy(key).agg(F.count_distinct(group).alias(name))
 
 

@@ -25,6 +25,7 @@ from tallykit.sources.tables import read_table
 
 
 def book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book_lines table: line_id, book, line_no, value."""
     return read_table(spark, data_dir, "book_lines")
 
 
@@ -52,6 +53,7 @@ def nonblank_book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every word in every book (book, word, n)."""
     return (
         word_occurrences(book_lines(spark, data_dir), "book")
         .groupBy("book", "word")

@@ -26,6 +26,7 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_catalogue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue line with its quoted fields, their count and the named leading fields."""
     c = catalogue(spark, data_dir)
     return c.select(
         "line_id", F.col("n_fields").cast("int").alias("n_fields"), "fields", "id",

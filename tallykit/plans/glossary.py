@@ -25,6 +25,7 @@ PAIR_FOLDERS = ("same_words", "different_pairs", "distinct_words", "vowels", "co
 
 
 def word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word_lists table: entry_id, glossary, lang, pos, word."""
     return read_table(spark, data_dir, "word_lists")
 
 
@@ -45,15 +46,18 @@ def zip_lists(lists: DataFrame) -> DataFrame:
 
 
 def zip_glossary_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positional pairs of each glossary's English and Spanish lists, stopping at the shorter."""
     return zip_lists(word_lists(spark, data_dir))
 
 
 def equal_translation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positional pairs spelled the same in both languages (two nulls are equal)."""
     pairs = zip_glossary_lists(spark, data_dir)
     return pairs_equal(pairs, "en", "es").select("glossary", "position", "en", "es")
 
 
 def different_translation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positional pairs whose spellings differ, a pair with one null included."""
     pairs = zip_glossary_lists(spark, data_dir)
     return pairs_different(pairs, "en", "es").select("glossary", "position", "en", "es")
 
@@ -69,6 +73,7 @@ def glossary_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vowel_initial_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct glossary words whose lower-cased first character is a, e, i, o or u."""
     return words_vowel_initial(glossary_vocabulary(spark, data_dir))
 
 

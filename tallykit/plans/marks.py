@@ -68,6 +68,7 @@ def parse_mark_lines(spark: SparkSession, data_dir: str, quarantine: str | None
 
 
 def lowest_mark_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest mark of every student over all subjects."""
     return min_by_key(marks(spark, data_dir), "student", "score", "min_score")
 
 
@@ -82,6 +83,7 @@ def failing_counts(m: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
 
 
 def failing_students_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject with marks, the distinct students with a mark below 5 (0 when none)."""
     return failing_counts(marks(spark, data_dir))
 
 
@@ -102,6 +104,7 @@ def students_absent_from_subject(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def subjects_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of different subjects in which each student has a mark."""
     return distinct_groups_by_key(marks(spark, data_dir), "student", "subject", "n_subjects")
 
 

@@ -28,10 +28,12 @@ def name_items(lines: DataFrame) -> DataFrame:
 
 
 def split_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per name item of every list: list_id, pos, name."""
     return name_items(read_table(spark, data_dir, "name_lists"))
 
 
 def distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different names over all lists, '' included; exact comparison."""
     return distinct_values(split_name_lists(spark, data_dir), "name")
 
 
@@ -41,6 +43,7 @@ def name_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each name occurs over all lists."""
     return split_name_lists(spark, data_dir).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -25,14 +25,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def number_bag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number_bag table: value_id, batch, value."""
     return read_table(spark, data_dir, "number_bag")
 
 
 def max_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the largest non-null value of the bag (null when there is none)."""
     return max_value(number_bag(spark, data_dir).select("value"), "value")
 
 
 def top_five_distinct_numbers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` largest distinct values, descending, with rank 1 for the largest."""
     return top_k_distinct(number_bag(spark, data_dir), "value", k)
 
 
@@ -42,6 +45,7 @@ def top_five_tail(spark: SparkSession, data_dir: str, k: int = 5, m: int = 2) ->
 
 
 def distinct_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different values of the bag; null is one value."""
     return distinct_values(number_bag(spark, data_dir), "value")
 
 

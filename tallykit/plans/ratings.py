@@ -35,6 +35,7 @@ MOVIE_AVERAGE_SCHEMA = StructType(
 
 
 def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating_lines table: line_id, file, line_no, value."""
     return read_table(spark, data_dir, "rating_lines")
 
 

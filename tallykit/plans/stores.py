@@ -36,6 +36,7 @@ def current_version(spark: SparkSession, store: str) -> int | None:
 
 
 def read_version(spark: SparkSession, store: str, version: int) -> DataFrame:
+    """One stored version of a store."""
     return spark.read.parquet(f"{store}/version={version}")
 
 

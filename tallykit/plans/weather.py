@@ -25,6 +25,7 @@ WEATHER_COLUMNS = (
 
 
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather_daily table as delivered."""
     return read_table(spark, data_dir, "weather_daily")
 
 
@@ -63,6 +64,7 @@ def hot_cold_mild_from_csv(spark: SparkSession, path: str, column: str) -> DataF
 
 
 def latest_weather_per_station_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned feed: the latest delivered row of every station and day."""
     return latest_per_station_day(weather(spark, data_dir))
 
 

@@ -22,6 +22,7 @@ def run_word_counts(spark: SparkSession, source: str, schema, folders: StreamFol
 
 
 def word_counts_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Current running word counts (word, n)."""
     return latest_by_batch(spark.read.parquet(folders.result), ["word"], ["n"])
 
 

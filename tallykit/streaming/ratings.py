@@ -81,10 +81,12 @@ def run_rating_ingest(spark: SparkSession, source: str, schema, folders: StreamF
 
 
 def ingested_ratings(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The typed ratings written by the ingest stream."""
     return spark.read.parquet(folders.result).select("line_id", "user_id", "movie_id", "rating", "ts")
 
 
 def ingested_quarantine(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The rejected non-blank lines written by the ingest stream, with reasons."""
     return spark.read.parquet(folders.quarantine).select("line_id", "file", "line_no", "value", "reason")
 
 
@@ -116,6 +118,7 @@ def run_daily_rating_counts(spark: SparkSession, source: str, schema, folders: S
 
 
 def daily_rating_counts_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Current per-day valid rating counts and means."""
     cur = latest_by_batch(spark.read.parquet(folders.result), ["day"], ["n_ratings", "sum_rating"])
     return cur.select("day", "n_ratings", (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"))
 

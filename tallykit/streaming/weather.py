@@ -30,6 +30,7 @@ def run_band_counts(spark: SparkSession, source: str, schema, folders: StreamFol
 
 
 def band_counts_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Current per-station band counts."""
     return latest_by_batch(spark.read.parquet(folders.result), ["station", "day_category"], ["count"])
 
 
@@ -54,6 +55,7 @@ def run_latest_weather(spark: SparkSession, source: str, schema, folders: Stream
 
 
 def latest_weather_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Current record of every station and day, later loaded_at winning."""
     return latest_per_station_day(spark.read.parquet(folders.result).drop("batch_id"))
 
 
