@@ -34,8 +34,11 @@ N_BEST = 3
 #: Words whose segmentation a worker remembers before it starts afresh.
 _MOST_WORDS = 400_000
 
-#: A word: white space marks and what follows them, or marks at the end of a text.
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: New words scored together, and the longest ones scored that way.
+_TOGETHER, _LONGEST = 4096, 40
+
+#: Characters of documents segmented at a time, which bounds a task's memory.
+_SLICE_CHARS = 1 << 21
 
 _SCHEMA = (
     "doc_id long, ids array<int>, score double, restored boolean,"
@@ -69,7 +72,25 @@ class PieceLattice:
         self.lowest = min(s for _, s in self.pieces.values()) - 10.0
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("pieces of this model span several words")
+        # A word: white space marks and what follows them.  Line breaks and tabs
+        # that no piece contains stand alone.
+        alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.pieces))
+        self.word = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else ""))
         self.known: dict[str, tuple[bytes, float, float]] = {}
+        self._grow_tree()
+
+    def _grow_tree(self) -> None:
+        """Arrays of a prefix tree over the pieces: sorted (node, character) keys and where they lead."""
+        nodes = {"": 0}
+        for text in sorted(self.table, key=len):
+            nodes[text] = len(nodes)
+        keys = [(nodes[text[:-1]] << 21 | ord(text[-1]), nodes[text]) for text in nodes if text]
+        self.keys, self.targets = np.array(sorted(keys), np.int64).T.copy()
+        self.node_ids = np.full(len(nodes), -1, np.int32)
+        self.node_scores = np.full(len(nodes), -np.inf)
+        for text, (piece, score) in self.pieces.items():
+            self.node_ids[nodes[text]], self.node_scores[nodes[text]] = piece, score
+        self.longest_piece = max(map(len, self.pieces))
 
     def _fallback(self, char: str) -> tuple[int, ...]:
         found = tuple(self.bytes.get(b, -1) for b in char.encode("utf-8", "surrogatepass"))
@@ -120,38 +141,94 @@ class PieceLattice:
             found.append((behind, ids))
         return found, -paths[0][0] if paths else -math.inf
 
-    def _word(self, word: str) -> tuple[bytes, float, float]:
-        """Best ids, their score, and how much the second best segmentation loses."""
-        if len(self.known) >= _MOST_WORDS:
-            self.known = {}
+    def _remember(self, words: list[str]) -> None:
+        """Best ids, their score, and the second best segmentation's loss, for many words at once.
+
+        The forward pass runs over all words side by side.  Going back along the
+        best path, the best piece not taken at any point tells the loss, just as
+        the first open path of the search does.
+        """
+        size, count, most = max(map(len, words)), len(words), self.longest_piece
+        chars = np.frombuffer("".join(w.ljust(size, "\0") for w in words).encode("utf-32-le", "surrogatepass"), "<u4")
+        chars = np.append(chars.reshape(count, size), np.zeros((count, most), "<u4"), axis=1).astype(np.int64)
+        scores = np.full((most, count, size), -np.inf)
+        ids = np.full((most, count, size), -1, np.int32)
+        row, start = map(np.ravel, np.indices((count, size)))
+        node = np.zeros(len(row), np.int64)
+        for k in range(most):
+            key = node << 21 | chars[row, start + k]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            found = self.keys[at] == key
+            row, start, node = row[found], start[found], self.targets[at[found]]
+            scores[k, row, start], ids[k, row, start] = self.node_scores[node], self.node_ids[node]
+        forward = np.full((count, size + 1), -np.inf)
+        second, taken = forward.copy(), np.zeros((count, size + 1), np.int64)
+        forward[:, 0] = 0
+        for end in range(1, size + 1):
+            lengths = range(min(most, end), 0, -1)
+            ways = np.stack([forward[:, end - n] + scores[n - 1, :, end - n] for n in lengths])
+            taken[:, end] = lengths[0] - ways.argmax(axis=0)
+            ways.sort(axis=0)
+            forward[:, end] = ways[-1]
+            second[:, end] = ways[-2] if len(ways) > 1 else -np.inf
+        at = np.fromiter(map(len, words), np.int64, count)
+        total, loss = forward[np.arange(count), at], np.full(count, np.inf)
+        path, steps = np.zeros((count, size), "<i4"), np.zeros(count, np.int64)
+        rows = np.flatnonzero(total > -np.inf)
+        while len(rows):
+            end = at[rows]
+            loss[rows] = np.minimum(loss[rows], forward[rows, end] - second[rows, end])
+            length = taken[rows, end]
+            steps[rows] += 1
+            path[rows, size - steps[rows]] = ids[length - 1, rows, end - length]
+            at[rows] = end - length
+            rows = rows[at[rows] > 0]
+        for k, (word, score) in enumerate(zip(words, total.tolist())):
+            if score == -math.inf:  # characters without a piece
+                self._remember_slowly(word)
+            else:
+                self.known[word] = path[k, size - steps[k] :].tobytes(), score, float(loss[k])
+
+    def _remember_slowly(self, word: str) -> None:
         ((score, ids),), second = self.best(word, 1)
-        self.known[word] = entry = (np.array(ids, "<i4").tobytes(), score, score - second)
-        return entry
+        self.known[word] = np.array(ids, "<i4").tobytes(), score, score - second
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the best segmentation of every word."""
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > _MOST_WORDS:
+            self.known = {}
+            new = words
+        ordered = sorted(new, key=len)
+        while ordered and len(ordered[-1]) > _LONGEST:
+            self._remember_slowly(ordered.pop())
+        for k in range(0, len(ordered), _TOGETHER):
+            self._remember(ordered[k : k + _TOGETHER])
+
+    def words(self, text: str) -> list[str]:
+        """The text's words after the model's normalization, white space marks included."""
+        return self.word.findall(self.model.normalize(text)) if text else []
 
-    def encode(self, text: str, n: int = N_BEST) -> tuple[np.ndarray, float, list[dict]]:
-        """Best ids and score of a text, and its next best segmentations as changes to them.
+    def encode(self, words: list[str], n: int = N_BEST) -> tuple[np.ndarray, float, list[dict]]:
+        """Best ids and score of learnt words, and the next best segmentations as changes to them.
 
         Only the n - 1 words that lose least can differ in the n best.
         """
-        words = _WORD.findall(self.model.normalize(text)) if text else []
-        known = self.known
-        entries = [known.get(w) or self._word(w) for w in words]
-        ids = np.frombuffer(b"".join([e[0] for e in entries]), "<i4")
-        total = math.fsum(e[1] for e in entries)
-        losses = np.fromiter((e[2] for e in entries), float, len(entries))
-        close = sorted(np.argsort(losses, kind="stable")[: n - 1].tolist()) if n > 1 else []
+        if not words:
+            return np.zeros(0, "<i4"), 0.0, []
+        pieces, scores, losses = zip(*map(self.known.__getitem__, words))
+        ids, total = np.frombuffer(b"".join(pieces), "<i4"), math.fsum(scores)
+        close = sorted(np.argsort(np.array(losses), kind="stable")[: n - 1].tolist()) if n > 1 else []
+        places = [sum(map(len, pieces[:k])) // 4 for k in close]
         choices = [self.best(words[k], n)[0] for k in close]
-        picks = heapq.nsmallest(
-            n, product(*(range(len(c)) for c in choices)), key=lambda p: sum(c[0][0] - c[i][0] for c, i in zip(choices, p))
-        )
+        lost = [[c[0][0] - score for score, _ in c] for c in choices]
+        picks = sorted((sum(x[i] for x, i in zip(lost, p)), p) for p in product(*(range(len(c)) for c in choices)))
         others = []
-        for pick in picks[1:]:
+        for loss, pick in picks[1:n]:
             changes = [
-                {"at": sum(len(e[0]) for e in entries[:k]) // 4, "removed": len(c[0][1]), "ids": list(c[i][1])}
-                for k, c, i in zip(close, choices, pick)
-                if i
+                {"at": at, "removed": len(c[0][1]), "ids": list(c[i][1])} for at, c, i in zip(places, choices, pick) if i
             ]
-            others.append({"score": total - sum(c[0][0] - c[i][0] for c, i in zip(choices, pick)), "changes": changes})
+            others.append({"score": total - loss, "changes": changes})
         return ids, total, others
 
     def decode(self, ids: np.ndarray) -> str:
@@ -187,11 +264,16 @@ def segmented(documents: DataFrame, model_file: str, n: int = N_BEST) -> DataFra
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lattice = piece_lattice(model_file)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids, score, others = lattice.encode(text or "", n)
-                rows.append((doc_id, ids, score, lattice.decode(ids) == (text or ""), others))
-            yield pd.DataFrame(rows, columns=["doc_id", "ids", "score", "restored", "others"]).astype({"doc_id": "Int64"})
+            batch["text"] = batch["text"].fillna("")
+            part = batch["text"].str.len().cumsum() // _SLICE_CHARS
+            for _, docs in batch.groupby(part):
+                words = [lattice.words(t) for t in docs["text"]]
+                lattice.learn({w for text in words for w in text})
+                rows = []
+                for doc_id, text, found in zip(docs["doc_id"], docs["text"], words):
+                    ids, score, others = lattice.encode(found, n)
+                    rows.append((doc_id, ids, score, lattice.decode(ids) == text, others))
+                yield pd.DataFrame(rows, columns=["doc_id", "ids", "score", "restored", "others"]).astype({"doc_id": "Int64"})
 
     return documents.select("doc_id", "text").mapInPandas(encode, _SCHEMA)
 
