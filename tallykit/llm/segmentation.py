@@ -90,6 +90,10 @@ class PieceLattice:
         self.node_scores = np.full(len(nodes), -np.inf)
         for text, (piece, score) in self.pieces.items():
             self.node_ids[nodes[text]], self.node_scores[nodes[text]] = piece, score
+        #: What each piece adds to a text, and whether the model puts a space before it.
+        self.contents = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
+        self.contents |= {i: bytes([b]) for b, i in self.bytes.items()} | {self.model.unk_id(): "\N{REPLACEMENT CHARACTER}".encode()}
+        self.space_first = self.model.normalize("a").startswith(SPACE)
         self.longest_piece = max(map(len, self.pieces))
 
     def _fallback(self, char: str) -> tuple[int, ...]:
@@ -164,15 +168,16 @@ class PieceLattice:
         forward = np.full((count, size + 1), -np.inf)
         second, taken = forward.copy(), np.zeros((count, size + 1), np.int64)
         forward[:, 0] = 0
+        every = np.arange(count)
         for end in range(1, size + 1):
             lengths = range(min(most, end), 0, -1)
             ways = np.stack([forward[:, end - n] + scores[n - 1, :, end - n] for n in lengths])
-            taken[:, end] = lengths[0] - ways.argmax(axis=0)
-            ways.sort(axis=0)
-            forward[:, end] = ways[-1]
-            second[:, end] = ways[-2] if len(ways) > 1 else -np.inf
+            way = ways.argmax(axis=0)
+            taken[:, end], forward[:, end] = lengths[0] - way, ways[way, every]
+            ways[way, every] = -np.inf
+            second[:, end] = ways.max(axis=0)
         at = np.fromiter(map(len, words), np.int64, count)
-        total, loss = forward[np.arange(count), at], np.full(count, np.inf)
+        total, loss = forward[every, at], np.full(count, np.inf)
         path, steps = np.zeros((count, size), "<i4"), np.zeros(count, np.int64)
         rows = np.flatnonzero(total > -np.inf)
         while len(rows):
@@ -232,8 +237,9 @@ class PieceLattice:
         return ids, total, others
 
     def decode(self, ids: np.ndarray) -> str:
-        """The text of a segmentation."""
-        return self.model.decode(ids.tolist())
+        """The text of a segmentation; byte pieces that form no character are replaced."""
+        text = b"".join(map(self.contents.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return text[1:] if self.space_first else text
 
 
 def changed(ids: list[int], changes: list[dict]) -> list[int]:
