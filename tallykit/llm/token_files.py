@@ -21,6 +21,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -45,7 +46,15 @@ BLOCK_IDS = 1 << 21
 _SLICE_CHARS = 1 << 21
 
 #: Words whose ids a worker remembers before it starts afresh.
-_MOST_WORDS = 500_000
+_MOST_WORDS = 1_000_000
+
+#: Letters, perhaps with a space before and a mark after them.
+_PLAIN = re.compile(r"( ?)([^\W\d_]+)([.,]?)")
+
+#: Byte-level vocabularies write bytes that print in Latin-1 as these characters,
+#: and the others, in order, as the characters from 256 on.
+_HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD)]
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -64,17 +73,34 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(("", ".", ",", "\n"), self._ids(["", ".", ",", "\n"])))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _word_ids(self, word: str) -> bytes:
+        """Ids of one word with the space before it.
+
+        Single line breaks stand alone; letters go straight to the merges, and a
+        mark after them has ids of its own.
+        """
+        if "\n" in word:
+            return self.marks["\n"].join(map(self._word_ids, word.split("\n")))
+        plain = _PLAIN.fullmatch(word)
+        if not plain or not plain[2].isalpha():
+            return self._ids([word])[0]
+        signs = plain[2] if plain[2].isascii() else plain[2].encode().decode("latin-1").translate(_BYTE_SIGNS)
+        signs = chr(_BYTE_SIGNS[0x20]) * len(plain[1]) + signs
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes() + self.marks[plain[3]]
+
     def _remembered(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > _MOST_WORDS:
             self.known = {}
             new = words
-        self.known.update(zip(new, self._ids(new)))
+        for word in new:
+            self.known[word] = self._word_ids(word)
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
