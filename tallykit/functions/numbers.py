@@ -31,16 +31,21 @@ def _col(c: Column | str) -> Column:
 def parse_int32(c: Column | str) -> Column:
     """INT of a trimmed integer literal within 32-bit range, else null.
 
-    Spark's string-to-integer cast accepts exactly an optional sign and
-    ASCII digits ('123.0', '1e3', '0x1F' and overflow give null), so
-    ``try_cast`` alone is the literal check.
+    Spark's string-to-integer cast takes an optional sign and ASCII digits
+    ('123.0', '1e3', '0x1F' and overflow give null), but also skips control
+    characters around them, which the character check rejects.
     """
-    return strip_ws(_col(c)).try_cast("int")
+    return _integer(c, "int")
 
 
 def parse_int64(c: Column | str) -> Column:
     """BIGINT of a trimmed integer literal within 64-bit range, else null."""
-    return strip_ws(_col(c)).try_cast("bigint")
+    return _integer(c, "bigint")
+
+
+def _integer(c: Column | str, kind: str) -> Column:
+    s = strip_ws(_col(c))
+    return F.when(F.translate(s, "0123456789+-", "") == F.lit(""), s.try_cast(kind))
 
 
 # Characters a decimal number may contain.

@@ -17,7 +17,7 @@ from tallykit.operators.filters import pairs_different, pairs_equal, words_non_v
 from tallykit.operators.sets import vocabulary_union, words_of_pairs
 from tallykit.plans.sql_parts import GLOSSARY_PAIRS_CTE
 from tallykit.session import new_folder
-from tallykit.sources.sinks import sink_text
+from tallykit.sources.sinks import folder_exists, sink_text
 from tallykit.sources.tables import read_table
 
 # Folder names of the translation report, in writing order.
@@ -87,10 +87,12 @@ def translation_pair_folders(spark: SparkSession, data_dir: str, output: str | N
 
     ``same_words`` and ``different_pairs`` hold 'en::es' lines (null written
     empty); ``distinct_words`` the words of unequal pairs; ``vowels`` and
-    ``consonants`` split the whole vocabulary by initial.  Every write
-    refuses an existing folder.
+    ``consonants`` split the whole vocabulary by initial.  If any of the
+    folders exists already, nothing is written.
     """
     out = output or new_folder(spark, "translation_pairs")
+    if taken := [name for name in PAIR_FOLDERS if folder_exists(spark, f"{out}/{name}")]:
+        raise FileExistsError(f"{out} already holds {', '.join(taken)}")
     lists = word_lists(spark, data_dir)
     pairs = zip_lists(lists)
     vocabulary = vocabulary_union(lists.select("word"))

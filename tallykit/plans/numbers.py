@@ -57,28 +57,24 @@ def top_five_distinct_per_batch(spark: SparkSession, data_dir: str, k: int = 5)
 
 
 def _partial_gcd(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold one task's rows into (batch, n, gcd) per batch key."""
-    acc: dict[str, tuple[int, int]] = {}
+    """Fold every Arrow batch into (batch, n, gcd) per batch key, so memory does not grow with the keys."""
     for pdf in batches:
         if pdf.empty:
             continue
         values = np.abs(pdf["value"].to_numpy(dtype=np.int64))
         frame = pd.DataFrame({"batch": pdf["batch"].to_numpy(), "v": values})
-        for key, grp in frame.groupby("batch", sort=False):
-            g = int(np.gcd.reduce(grp["v"].to_numpy()))
-            n, g0 = acc.get(key, (0, 0))
-            acc[key] = (n + len(grp), int(np.gcd(g0, g)))
-    yield pd.DataFrame(
-        {"batch": list(acc), "n_values": [v[0] for v in acc.values()], "gcd": [v[1] for v in acc.values()]},
-    ).astype({"n_values": "int64", "gcd": "int64"})
+        folded = [
+            (key, len(group), int(np.gcd.reduce(group["v"].to_numpy()))) for key, group in frame.groupby("batch", sort=False)
+        ]
+        yield pd.DataFrame(folded, columns=["batch", "n_values", "gcd"]).astype({"n_values": "int64", "gcd": "int64"})
 
 
 def batch_gcd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: number of non-null values and the GCD of all of them (signs ignored).
 
-    GCD is associative, so every task first folds its rows into one partial
-    GCD per batch (a map-side combine); only those partials are shuffled, and
-    a batch holding a third of all rows still sends one value per task.
+    GCD is associative, so every task first folds its rows into partial GCDs
+    per batch (a map-side combine); only those partials are shuffled, and a
+    batch holding a third of all rows sends one value per ten thousand rows.
     """
     values = number_bag(spark, data_dir).where(F.col("value").isNotNull()).select("batch", "value")
     partial = values.mapInPandas(_partial_gcd, "batch string, n_values bigint, gcd bigint")

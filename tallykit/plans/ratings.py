@@ -26,7 +26,7 @@ from tallykit.sources.ratings import (
     valid_ratings,
 )
 from tallykit.sources.sinks import read_csv_output, sink_csv
-from tallykit.sources.tables import read_table, spread_small_input
+from tallykit.sources.tables import read_table
 from tallykit.sources.text import scan_text_lines
 
 MOVIE_AVERAGE_SCHEMA = StructType(
@@ -39,15 +39,6 @@ def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_lines")
 
 
-def checked_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating lines for the validating jobs, whose parse is the costly step.
-
-    When the table arrives in fewer splits than there are cores, the lines
-    are spread first so the parse runs on every core.
-    """
-    return spread_small_input(rating_lines(spark, data_dir), "line_id")
-
-
 def movie_means(lines: DataFrame) -> DataFrame:
     """Mean of the non-null parsed ratings per parsed movie_id (null id included).
 
@@ -113,13 +104,13 @@ def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines with ``line_id, file, user_id, movie_id, rating, ts_seconds, ts``."""
     return valid_ratings(
-        checked_rating_lines(spark, data_dir).select("line_id", "file", "line_no", "value")
+        rating_lines(spark, data_dir).select("line_id", "file", "line_no", "value")
     )
 
 
 def rating_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-blank invalid lines with the first reason: fields, user_id, movie_id, rating, ts, range."""
-    bad = quarantined_ratings(checked_rating_lines(spark, data_dir))
+    bad = quarantined_ratings(rating_lines(spark, data_dir))
     return bad.select("line_id", "file", "line_no", "value", "reason")
 
 
@@ -180,13 +171,14 @@ def deduplicated_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def approx_distinct_users_per_movie(
-    spark: SparkSession, data_dir: str, rsd: float = 0.01
-) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per movie (relative error ``rsd``)."""
-    return valid_rating_rows(spark, data_dir).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users")
-    )
+def approx_distinct_users_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per movie, counted exactly.
+
+    A sketch small enough to keep per movie misses a 5% bound for some movies;
+    distinct (movie, user) pairs spread evenly, however popular one movie is.
+    """
+    pairs = valid_rating_rows(spark, data_dir).select("movie_id", "user_id").distinct()
+    return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("n_users"))
 
 
 def approx_median_rating_per_movie(
@@ -212,7 +204,7 @@ def rating_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass and one aggregation keyed by file; useful to spot a bad export
     before its ratings reach the statistics.
     """
-    checked = validate_ratings(checked_rating_lines(spark, data_dir).select("file", "value"))
+    checked = validate_ratings(rating_lines(spark, data_dir).select("file", "value"))
     rejected = ~F.col("blank") & F.col("reason").isNotNull()
     per_reason = [
         F.count_if(rejected & (F.col("reason") == r)).cast("bigint").alias(f"n_{r}") for r in REASONS

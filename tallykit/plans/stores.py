@@ -1,19 +1,13 @@
-"""Stored tables kept current by merging batches instead of recomputing.
-
-A store is a Parquet folder of versions, ``<store>/version=N/``.  A merge
-reads the newest version, combines it with the new batch in one aggregation
-and writes version N+1 in one job, so a reader always sees either the old
-or the new table, and a failed merge can simply be run again.
+"""Stored rating tables kept current by merging batches instead of recomputing.
 
 * ``merge_latest_ratings``: upsert of valid ratings keyed by (user, movie),
   the newer rating time winning (ties: the larger line id).
 * ``merge_movie_average_batch``: per-movie count and sum of ratings plus the
-  list of files already merged, so a file delivered twice is skipped.
+  files already merged, so a file delivered twice is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,26 +18,7 @@ from tallykit.plans.ratings import (
 )
 from tallykit.session import new_folder
 from tallykit.sources.ratings import epoch_to_timestamp, parse_ratings_loose, valid_ratings
-
-
-def current_version(spark: SparkSession, store: str) -> int | None:
-    """Newest version number of a store, None when it holds none yet."""
-    try:
-        versions = spark.read.parquet(store).select("version")
-    except AnalysisException:
-        return None
-    return versions.agg(F.max("version")).first()[0]
-
-
-def read_version(spark: SparkSession, store: str, version: int) -> DataFrame:
-    """One stored version of a store."""
-    return spark.read.parquet(f"{store}/version={version}")
-
-
-def _write_version(df: DataFrame, store: str, version: int) -> None:
-    # Appending into the new version's folder tolerates an empty folder left
-    # behind by an aborted attempt of the same merge.
-    df.write.mode("append").parquet(f"{store}/version={version}")
+from tallykit.sources.store import Store
 
 
 # ---------------------------------------------------------------- latest ratings
@@ -51,6 +26,12 @@ def _write_version(df: DataFrame, store: str, version: int) -> None:
 _LATEST_ROW = ("rating", "ts_seconds", "line_id")
 
 
+def latest_ratings_store(spark: SparkSession, store: str) -> Store:
+    """The store of current ratings at a path."""
+    schema = "user_id int, movie_id int, rating double, ts_seconds bigint, line_id bigint"
+    return Store(spark, store, schema, ("user_id", "movie_id"))
+
+
 def merge_latest_ratings(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
     """Upsert the valid ratings of ``lines`` into the store; returns the new table.
 
@@ -60,23 +41,18 @@ def merge_latest_ratings(spark: SparkSession, store: str, lines: DataFrame) -> D
     batch = valid_ratings(lines.select("line_id", "file", "line_no", "value")).select(
         "user_id", "movie_id", *_LATEST_ROW
     )
-    version = current_version(spark, store)
-    rows = batch if version is None else read_version(spark, store, version).unionByName(batch)
-    latest = rows.groupBy("user_id", "movie_id").agg(
-        F.max_by(F.struct(*_LATEST_ROW), F.struct("ts_seconds", "line_id")).alias("_row")
-    ).select("user_id", "movie_id", *[F.col(f"_row.{c}").alias(c) for c in _LATEST_ROW])
-    nxt = 1 if version is None else version + 1
-    _write_version(latest, store, nxt)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*_LATEST_ROW), F.struct("ts_seconds", "line_id")).alias("_row")
+        return rows.groupBy("user_id", "movie_id").agg(newest).select("user_id", "movie_id", "_row.*")
+
+    latest_ratings_store(spark, store).merge(batch, latest)
     return latest_ratings_table(spark, store)
 
 
 def latest_ratings_table(spark: SparkSession, store: str) -> DataFrame:
     """The current upsert view: user_id, movie_id, rating, ts (UTC timestamp), line_id."""
-    version = current_version(spark, store)
-    if version is None:
-        raise ValueError(f"store {store} holds no version yet")
-    t = read_version(spark, store, version)
-    return t.select(
+    return latest_ratings_store(spark, store).read().select(
         "user_id", "movie_id", "rating", epoch_to_timestamp(F.col("ts_seconds")).alias("ts"), "line_id"
     )
 
@@ -89,6 +65,12 @@ def latest_rating_per_user_movie(spark: SparkSession, data_dir: str, store: str
 
 # ------------------------------------------------------------ per-movie sums
 
+def movie_sums_store(spark: SparkSession, store: str) -> Store:
+    """The store of per-movie sums at a path: one row per movie and one per merged file."""
+    schema = "kind string, movie_id int, file string, n_ratings bigint, sum_rating double"
+    return Store(spark, store, schema, ("kind", "movie_id", "file"))
+
+
 def merge_movie_average_batch(spark: SparkSession, store: str, lines: DataFrame) -> DataFrame:
     """Merge the lines of files not merged before into the stored per-movie sums.
 
@@ -97,43 +79,33 @@ def merge_movie_average_batch(spark: SparkSession, store: str, lines: DataFrame)
     non-null ratings, plus one row per merged file.  Files already recorded
     are skipped, so merging a file again changes nothing.
     """
-    version = current_version(spark, store)
-    current = None if version is None else read_version(spark, store, version)
-    batch = lines.select("file", "value")
-    if current is not None:
-        done = current.where(F.col("kind") == "file").select("file")
-        batch = batch.join(done, "file", "left_anti")
-        if batch.select("file").limit(1).count() == 0:
-            return movie_average_table(spark, store)
-    parsed = parse_ratings_loose(batch)
-    sums = parsed.groupBy("movie_id").agg(
-        F.count("rating").alias("n_ratings"), F.coalesce(F.sum("rating"), F.lit(0.0)).alias("sum_rating")
+    table = movie_sums_store(spark, store)
+    batch = lines.select("file", "value").join(merged_files(spark, store), "file", "left_anti")
+    if batch.isEmpty():
+        return movie_average_table(spark, store)
+    nothing = F.lit(None)
+    movies = parse_ratings_loose(batch).select(
+        F.lit("movie").alias("kind"), "movie_id", nothing.cast("string").alias("file"),
+        F.when(F.col("rating").isNotNull(), 1).otherwise(0).cast("bigint").alias("n_ratings"),
+        F.coalesce("rating", F.lit(0.0)).alias("sum_rating"),
     )
-    files = batch.select("file").distinct()
-    if current is not None:
-        old = current.where(F.col("kind") == "movie").select("movie_id", "n_ratings", "sum_rating")
-        sums = old.unionByName(sums).groupBy("movie_id").agg(
-            F.sum("n_ratings").cast("bigint").alias("n_ratings"), F.sum("sum_rating").alias("sum_rating")
-        )
-        files = current.where(F.col("kind") == "file").select("file").unionByName(files)
-    movie_rows = sums.select(
-        F.lit("movie").alias("kind"), "movie_id", "n_ratings", "sum_rating", F.lit(None).cast("string").alias("file")
+    files = batch.select("file").distinct().select(
+        F.lit("file").alias("kind"), nothing.cast("int").alias("movie_id"), "file",
+        nothing.cast("bigint").alias("n_ratings"), nothing.cast("double").alias("sum_rating"),
     )
-    file_rows = files.select(
-        F.lit("file").alias("kind"), F.lit(None).cast("int").alias("movie_id"),
-        F.lit(None).cast("bigint").alias("n_ratings"), F.lit(None).cast("double").alias("sum_rating"), "file",
-    )
-    _write_version(movie_rows.unionByName(file_rows), store, 1 if version is None else version + 1)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("kind", "movie_id", "file").agg(
+            F.sum("n_ratings").alias("n_ratings"), F.sum("sum_rating").alias("sum_rating")
+        )
+
+    table.merge(summed(movies).unionByName(files), summed)
     return movie_average_table(spark, store)
 
 
 def movie_average_table(spark: SparkSession, store: str) -> DataFrame:
-    """movie_id, n_ratings, sum_rating, avg_rating (null when no rating) of the newest version."""
-    version = current_version(spark, store)
-    if version is None:
-        raise ValueError(f"store {store} holds no version yet")
-    movies = read_version(spark, store, version).where(F.col("kind") == "movie")
-    return movies.select(
+    """movie_id, n_ratings, sum_rating, avg_rating (null when no rating): the current sums."""
+    return movie_sums_store(spark, store).read().where(F.col("kind") == "movie").select(
         "movie_id", "n_ratings", "sum_rating",
         F.when(F.col("n_ratings") > 0, F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"),
     )
@@ -141,10 +113,7 @@ def movie_average_table(spark: SparkSession, store: str) -> DataFrame:
 
 def merged_files(spark: SparkSession, store: str) -> DataFrame:
     """The files merged so far."""
-    version = current_version(spark, store)
-    if version is None:
-        return spark.createDataFrame([], "file string")
-    return read_version(spark, store, version).where(F.col("kind") == "file").select("file")
+    return movie_sums_store(spark, store).read().where(F.col("kind") == "file").select("file")
 
 
 def incremental_movie_average_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,12 +36,24 @@ def text_line(*cols: Column | str, sep: str = "::") -> Column:
     return out
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something exists at ``path``, in any file system Spark can read."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def sink_text(df: DataFrame, path: str, *cols: str, sep: str = "::", mode: str = "errorifexists") -> None:
-    """Write one line per row (fields joined by ``sep``).
+    """Write one line per row (fields joined by ``sep``); a line break inside a field becomes a space.
 
     By default the write fails when the folder exists, so an earlier result is
     never silently replaced.  Rows keep their partition order, so a sorted
     DataFrame is written in order across part files.
     """
     columns = cols or tuple(df.columns)
-    df.select(text_line(*columns, sep=sep).alias("value")).write.mode(mode).text(path)
+    line = F.regexp_replace(text_line(*columns, sep=sep), r"\r\n|\r|\n", " ")
+    df.select(line.alias("value")).write.mode(mode).text(path)

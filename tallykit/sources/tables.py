@@ -16,24 +16,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_path(data_dir: str, name: str) -> str:
-    """Glob that a file stream can follow for table ``name``.
+    """Glob that a file stream can follow for table ``name`` and nothing beside it.
 
-    The file stream source needs a folder or a glob; a glob also picks up
-    further files dropped next to the first (``name.parquet*``).
+    The file stream source takes a folder or a glob, and the table may be a single file.
     """
-    return f"{data_dir.rstrip('/')}/{name}.parque[t]*"
-
-
-def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread an input read by fewer tasks than the cluster has cores.
-
-    A single large file stored as one Parquet row group is read by one task,
-    which would then do all the parsing alone.  Inputs that already arrive
-    in at least one split per core are returned unchanged, so large tables
-    are never shuffled here.  Hashing on a unique ``key`` needs no sort and
-    sends every row to the same task on a retry.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"

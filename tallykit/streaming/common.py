@@ -1,8 +1,12 @@
-"""Running a stream to completion and the batch-keyed result tables."""
+"""Running a stream to completion, and appending its batches exactly once.
+
+Results that change are kept in stores (``tallykit.sources.store``): every batch
+replaces the rows it changes, and replaying one after a failure changes nothing.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,24 +63,14 @@ def run_until_caught_up(
     query.awaitTermination()
 
 
-def latest_by_batch(table: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current value of every key: the row written by the newest batch.
-
-    Update-mode aggregations emit a key's full new value whenever it
-    changes, so the newest batch holding a key holds its current value.
-    A key appears at most once per batch, so taking each value column with
-    its own ``max_by`` reads one row; fixed-width buffers keep it a hash
-    aggregate.
-    """
-    return table.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
+def kept_while(handle: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:
+    """A batch handler that may read its batch several times without computing it again."""
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch)
+        finally:
+            batch.unpersist()
 
-def compact(current: DataFrame, output: str) -> DataFrame:
-    """Write the current view of a result table as one snapshot at ``output``.
-
-    A long-running stream adds a partition per batch; readers of the
-    snapshot (plus any newer batches) no longer scan the whole history.
-    The write refuses an existing folder, so no earlier snapshot is lost.
-    """
-    current.write.mode("errorifexists").parquet(output)
-    return current.sparkSession.read.parquet(output)
+    return run

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallykit.functions.dates import utc_date
 from tallykit.plans.ratings import DAILY_RATING_COUNTS_SQL, MOVIE_SUM_AND_COUNT_SQL, VALID_RATINGS_SQL
 from tallykit.session import new_folder
-from tallykit.sources.ratings import parse_ratings_loose, valid_ratings, validate_ratings
+from tallykit.sources.ratings import epoch_to_timestamp, parse_ratings_loose, valid_ratings, validate_ratings
+from tallykit.sources.store import Store, read_parquet
 from tallykit.sources.tables import stream_path, table_path
-from tallykit.streaming.common import FILES_PER_BATCH, file_stream, latest_by_batch, run_until_caught_up, write_batch
+from tallykit.streaming.common import FILES_PER_BATCH, file_stream, kept_while, run_until_caught_up, write_batch
 
 # How late, in rating time, a line may arrive and still be counted.
 LATENESS = "90 days"
@@ -38,22 +39,24 @@ def _schema(spark: SparkSession, data_dir: str):
 
 # ---------------------------------------------------------------- movie means
 
+def movie_averages_store(spark: SparkSession, folders: StreamFolders) -> Store:
+    """The result table of the running means."""
+    return Store(spark, folders.result, "movie_id int, n_ratings bigint, avg_rating double", ("movie_id",))
+
+
 def run_movie_averages(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = FILES_PER_BATCH) -> None:
-    """Keep per-movie rating count and sum in streaming state; write changes per batch."""
+    """Keep per-movie rating count and mean in streaming state; store the changed means per batch."""
     lines = file_stream(spark, source, schema, max_files)
     sums = parse_ratings_loose(lines.select("value")).groupBy("movie_id").agg(
-        F.count("rating").alias("n_ratings"), F.coalesce(F.sum("rating"), F.lit(0.0)).alias("sum_rating")
+        F.count("rating").alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
-    run_until_caught_up(sums, folders.checkpoint, lambda df, i: write_batch(df, folders.result, i), "update")
+    store = movie_averages_store(spark, folders)
+    run_until_caught_up(sums, folders.checkpoint, kept_while(store.replace), "update")
 
 
 def movie_averages_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """movie_id, n_ratings (non-null ratings), avg_rating: the current means."""
-    cur = latest_by_batch(spark.read.parquet(folders.result), ["movie_id"], ["n_ratings", "sum_rating"])
-    return cur.select(
-        "movie_id", "n_ratings",
-        F.when(F.col("n_ratings") > 0, F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"),
-    )
+    return movie_averages_store(spark, folders).read()
 
 
 def streaming_movie_averages(spark: SparkSession, data_dir: str, folders: StreamFolders | None = None) -> DataFrame:
@@ -71,7 +74,7 @@ def run_rating_ingest(spark: SparkSession, source: str, schema, folders: StreamF
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = validate_ratings(batch).persist()
-        good = valid_ratings(checked.select("line_id", "file", "line_no", "value"))
+        good = checked.where(F.col("reason").isNull()).withColumn("ts", epoch_to_timestamp(F.col("ts_seconds")))
         write_batch(good.select("line_id", "user_id", "movie_id", "rating", "ts"), folders.result, batch_id)
         bad = checked.where(~F.col("blank") & F.col("reason").isNotNull())
         write_batch(bad.select("line_id", "file", "line_no", "value", "reason"), folders.quarantine, batch_id)
@@ -82,12 +85,16 @@ def run_rating_ingest(spark: SparkSession, source: str, schema, folders: StreamF
 
 def ingested_ratings(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """The typed ratings written by the ingest stream."""
-    return spark.read.parquet(folders.result).select("line_id", "user_id", "movie_id", "rating", "ts")
+    return read_parquet(
+        spark, "line_id bigint, user_id int, movie_id int, rating double, ts timestamp", folders.result
+    )
 
 
 def ingested_quarantine(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """The rejected non-blank lines written by the ingest stream, with reasons."""
-    return spark.read.parquet(folders.quarantine).select("line_id", "file", "line_no", "value", "reason")
+    return read_parquet(
+        spark, "line_id bigint, file string, line_no bigint, value string, reason string", folders.quarantine
+    )
 
 
 def restartable_rating_ingest(spark: SparkSession, data_dir: str, folders: StreamFolders | None = None) -> DataFrame:
@@ -99,8 +106,13 @@ def restartable_rating_ingest(spark: SparkSession, data_dir: str, folders: Strea
 
 # ---------------------------------------------------------------- daily counts
 
+def daily_counts_store(spark: SparkSession, folders: StreamFolders) -> Store:
+    """The result table of the daily counts."""
+    return Store(spark, folders.result, "day date, n_ratings bigint, avg_rating double", ("day",))
+
+
 def run_daily_rating_counts(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = FILES_PER_BATCH) -> None:
-    """Per UTC day of rating time: count and sum of valid ratings.
+    """Per UTC day of rating time: count and mean of valid ratings.
 
     The watermark lets lines arrive up to ``LATENESS`` late and lets Spark drop
     the state of days that can no longer change.
@@ -108,19 +120,19 @@ def run_daily_rating_counts(spark: SparkSession, source: str, schema, folders: S
     lines = file_stream(spark, source, schema, max_files).select("line_id", "file", "line_no", "value")
     rated = valid_ratings(lines).withWatermark("ts", LATENESS)
     daily = rated.groupBy(F.window("ts", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
     days = daily.select(
         utc_date(F.col("w.start")).alias("day"),
-        "n_ratings", "sum_rating",
+        "n_ratings", "avg_rating",
     )
-    run_until_caught_up(days, folders.checkpoint, lambda df, i: write_batch(df, folders.result, i), "update")
+    store = daily_counts_store(spark, folders)
+    run_until_caught_up(days, folders.checkpoint, kept_while(store.replace), "update")
 
 
 def daily_rating_counts_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Current per-day valid rating counts and means."""
-    cur = latest_by_batch(spark.read.parquet(folders.result), ["day"], ["n_ratings", "sum_rating"])
-    return cur.select("day", "n_ratings", (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"))
+    return daily_counts_store(spark, folders).read()
 
 
 def streaming_daily_rating_counts(spark: SparkSession, data_dir: str, folders: StreamFolders | None = None) -> DataFrame:

@@ -11,8 +11,9 @@ from tallykit.plans.weather import (
     STATION_BAND_COUNTS_SQL,
     latest_per_station_day,
 )
+from tallykit.sources.store import Store
 from tallykit.sources.tables import stream_path, table_path
-from tallykit.streaming.common import FILES_PER_BATCH, compact, file_stream, latest_by_batch, run_until_caught_up, write_batch
+from tallykit.streaming.common import FILES_PER_BATCH, file_stream, kept_while, run_until_caught_up
 from tallykit.streaming.ratings import StreamFolders
 
 
@@ -20,18 +21,24 @@ def _schema(spark: SparkSession, data_dir: str):
     return spark.read.parquet(table_path(data_dir, "weather_daily")).schema
 
 
+def band_counts_store(spark: SparkSession, folders: StreamFolders) -> Store:
+    """The result table of the band counts."""
+    return Store(spark, folders.result, "station string, day_category string, count bigint", ("station", "day_category"))
+
+
 def run_band_counts(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = FILES_PER_BATCH) -> None:
     """Running rows per (station, band), kept in streaming state."""
     feed = file_stream(spark, source, schema, max_files)
     counts = feed.groupBy("station", band(F.col("temperature_max_c")).alias("day_category")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    run_until_caught_up(counts, folders.checkpoint, lambda df, i: write_batch(df, folders.result, i), "update")
+    store = band_counts_store(spark, folders)
+    run_until_caught_up(counts, folders.checkpoint, kept_while(store.replace), "update")
 
 
 def band_counts_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Current per-station band counts."""
-    return latest_by_batch(spark.read.parquet(folders.result), ["station", "day_category"], ["count"])
+    return band_counts_store(spark, folders).read()
 
 
 def streaming_weather_band_counts(spark: SparkSession, data_dir: str, folders: StreamFolders | None = None) -> DataFrame:
@@ -41,27 +48,29 @@ def streaming_weather_band_counts(spark: SparkSession, data_dir: str, folders: S
     return band_counts_table(spark, f)
 
 
+def latest_weather_store(spark: SparkSession, folders: StreamFolders) -> Store:
+    """The stored table with one row per station and day."""
+    schema = (
+        "station string, obs_date date, weather_code int, temperature_max_c double, temperature_min_c double,"
+        " precipitation_mm double, wind_speed_max_kmh double, loaded_at timestamp"
+    )
+    return Store(spark, folders.result, schema, ("station", "obs_date"))
+
+
 def run_latest_weather(spark: SparkSession, source: str, schema, folders: StreamFolders, max_files: int | None = FILES_PER_BATCH) -> None:
-    """Upsert each batch's newest row per station-day into the stored table.
+    """Upsert each batch's rows into the stored table, the latest ``loaded_at`` winning.
 
-    Each batch writes only its own winners; the table is resolved on read by
-    ``loaded_at``, so late corrections win whenever they arrive and the
-    stream itself keeps no state that grows with the number of days.
+    Late corrections win whenever they arrive, and the stream itself keeps no
+    state that grows with the number of days.
     """
     feed = file_stream(spark, source, schema, max_files)
-    run_until_caught_up(
-        feed, folders.checkpoint, lambda df, i: write_batch(latest_per_station_day(df), folders.result, i)
-    )
+    store = latest_weather_store(spark, folders)
+    run_until_caught_up(feed, folders.checkpoint, kept_while(lambda df: store.merge(df, latest_per_station_day)))
 
 
 def latest_weather_table(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Current record of every station and day, later loaded_at winning."""
-    return latest_per_station_day(spark.read.parquet(folders.result).drop("batch_id"))
-
-
-def compact_latest_weather(spark: SparkSession, folders: StreamFolders, output: str) -> DataFrame:
-    """Fold the stored upserts into one snapshot table at ``output`` and read it back."""
-    return compact(latest_weather_table(spark, folders), output)
+    """Current record of every station and day."""
+    return latest_weather_store(spark, folders).read()
 
 
 def streaming_latest_weather_per_station_day(spark: SparkSession, data_dir: str, folders: StreamFolders | None = None) -> DataFrame:

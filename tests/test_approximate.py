@@ -8,6 +8,7 @@ from bisect import bisect_left, bisect_right
 from pyspark.sql import functions as F
 
 from tallykit.plans import books, ratings, weather
+from tests.tables import RATING_DDL, rating_rows, table_folder
 
 
 def within_rank(sorted_values, value, target_position, n):
@@ -33,6 +34,13 @@ def test_distinct_users_per_movie_within_five_percent(spark, sf001):
     assert all(abs(est[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
 
 
+def test_distinct_users_of_many_small_movies(spark):
+    lines = [f"{user}::{movie}::4::{user}" for movie in range(2000) for user in range(movie, movie + 12)]
+    data = table_folder(spark, rating_lines=(rating_rows(lines), RATING_DDL))
+    counts = {r["n_users"] for r in ratings.approx_distinct_users_per_movie(spark, data).collect()}
+    assert counts == {12.0}
+
+
 def test_median_rating_within_rank_error(spark, sf001):
     est = {r["movie_id"]: r["median_rating"] for r in ratings.approx_median_rating_per_movie(spark, sf001).collect()}
     lists = {

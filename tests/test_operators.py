@@ -52,18 +52,18 @@ def test_zip_stops_at_the_shorter_list(spark):
 
 
 def test_top_k_distinct_and_tail(spark):
-    values = [4, 6, 34, 7, 9, 2, 3, 4, 4, 21, 4, 6, 8, 9, 7, 8, 5, 4, 3, 22, 34, 56, 98, None]
+    values = [61, 12, 77, 12, -3, 40, 77, 0, 15, 90, None, 40, 12]
     df = spark.createDataFrame([(v,) for v in values], "value bigint")
     top = [(r["rank"], r["value"]) for r in top_k_distinct(df, "value").orderBy("rank").collect()]
-    assert top == [(1, 98), (2, 56), (3, 34), (4, 22), (5, 21)]
+    assert top == [(1, 90), (2, 77), (3, 61), (4, 40), (5, 15)]
     tail = [(r["rank"], r["value"]) for r in top_k_tail(df, "value").orderBy("rank").collect()]
-    assert tail == [(4, 22), (5, 21)]
+    assert tail == [(4, 40), (5, 15)]
     single = spark.createDataFrame([(3,), (3,)], "value bigint")
     assert [r["value"] for r in top_k_tail(single, "value").collect()] == [3]
 
 
 def test_sample_distinct_is_exact_and_stable(spark):
-    names = ["Juan", "Jimena", "Luis", "Cristian", "Laura", "Lorena", "Cristina", "Jacobo", "Jorge", "Juan"]
+    names = ["Nerea", "Bruno", "Oriol", "Teo", "Marta", "Vega", "Iker", "Noa", "Bruno", "Leire"]
     df = spark.createDataFrame([(n,) for n in names], "name string")
     a = [r["name"] for r in sample_distinct(df, "name", 5, seed=3).collect()]
     b = [r["name"] for r in sample_distinct(df.repartition(4), "name", 5, seed=3).collect()]
@@ -92,7 +92,7 @@ def test_sample_with_replacement_size_and_members(spark):
 
 
 def test_keys_absent_from_each_group(spark):
-    rows = [("Pedro", "Mat"), ("Pedro", "Fis"), ("Rocio", "Mat"), ("Rocio", "Fis"), ("Rocio", "Ing"), ("Ana", "Ing")]
+    rows = [("Nerea", "Mat"), ("Nerea", "Fis"), ("Bruno", "Mat"), ("Bruno", "Fis"), ("Bruno", "Ing"), ("Teo", "Ing")]
     df = spark.createDataFrame(rows, "student string, subject string")
     got = sorted((r["subject"], r["student"]) for r in keys_absent_from(df, "student", "subject").collect())
-    assert got == [("Fis", "Ana"), ("Ing", "Pedro"), ("Mat", "Ana")]
+    assert got == [("Fis", "Teo"), ("Ing", "Nerea"), ("Mat", "Teo")]

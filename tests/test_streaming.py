@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
-from pyspark.sql import functions as F
-
-from tallykit.plans import ratings
+from tallykit.plans import books, ratings, stores
 from tallykit.streaming import books as sbooks
 from tallykit.streaming import ratings as sratings
 from tallykit.streaming import weather as sweather
-from tallykit.streaming.common import compact, write_batch
+from tallykit.streaming.common import write_batch
 from tallykit.streaming.ratings import StreamFolders
-from tests.tables import RATING_DDL, rating_rows
+from tests.tables import RATING_DDL, rating_rows, table_folder
 
 DAY = 86400
 T0 = 1_600_000_000
@@ -76,7 +75,7 @@ def test_stream_results_equal_batch_results(spark, sf0001, scratch):
     batch = ratings.movie_average_ratings(spark, sf0001)
     assert rows_of(means.select("movie_id", "avg_rating")) == rows_of(batch)
     words = sbooks.streaming_book_word_counts(spark, sf0001)
-    assert words.agg(F.sum("n")).first()[0] > 0
+    assert rows_of(words) == rows_of(books.word_totals(books.book_lines(spark, sf0001)))
     latest = sweather.streaming_latest_weather_per_station_day(spark, sf0001)
     assert latest.count() == latest.select("station", "obs_date").distinct().count()
 
@@ -105,13 +104,18 @@ def test_a_replayed_batch_is_written_once(spark, scratch):
     assert sorted(r["k"] for r in spark.read.parquet(out).collect()) == [1, 1, 2]
 
 
-def test_compacted_snapshot_equals_the_current_view(spark, scratch):
-    landing = os.path.join(scratch, "landing")
-    folders = StreamFolders(os.path.join(scratch, "cp"), os.path.join(scratch, "out"))
-    drop(spark, landing, rating_rows(["1::10::4::1", "2::11::2::2"], "a.dat", 1), RATING_DDL)
-    drop(spark, landing, rating_rows(["3::10::5::3"], "b.dat", 10), RATING_DDL)
-    schema = spark.read.parquet(landing).schema
-    sratings.run_movie_averages(spark, landing, schema, folders, max_files=1)
-    current = sratings.movie_averages_table(spark, folders)
-    snapshot = compact(current, os.path.join(scratch, "snapshot"))
-    assert rows_of(snapshot) == rows_of(current)
+def test_exports_without_valid_or_without_bad_lines(spark, scratch):
+    for name, lines, valid, bad in (("clean", ["1::10::4::1"], 1, 0), ("broken", ["x", "1::2"], 0, 2)):
+        data = table_folder(spark, rating_lines=(rating_rows(lines), RATING_DDL))
+        folders = StreamFolders(*[os.path.join(scratch, name, part) for part in ("cp", "ok", "bad")])
+        assert sratings.restartable_rating_ingest(spark, data, folders).count() == valid
+        assert sratings.ingested_quarantine(spark, folders).count() == bad
+        assert sratings.streaming_daily_rating_counts(spark, data).count() == valid
+        assert stores.latest_rating_per_user_movie(spark, data).count() == valid
+
+
+def test_files_beside_a_table_are_not_read(spark):
+    ddl = "line_id bigint, book string, line_no bigint, value string"
+    data = table_folder(spark, book_lines=([(1, "B", 1, "uno dos dos")], ddl))
+    shutil.copytree(f"{data}/book_lines.parquet", f"{data}/book_lines.parquet.bak")
+    assert rows_of(sbooks.streaming_book_word_counts(spark, data)) == [("dos", 2), ("uno", 1)]

@@ -42,14 +42,14 @@ def test_delimited_scan_types_every_field(spark, scratch):
 def test_subject_files_feed_the_mark_parser(spark, scratch):
     # made-up names and marks for this test
     paths = {}
-    for subject, text in {"Fisica": "Pedro,2\n\nRocio,5\n", "Ingles": "Rocio,4\n\t\nAna,x"}.items():
+    for subject, text in {"Fisica": "Nerea,1.5\n\nBruno,8\n", "Ingles": "Bruno,6.25\n\t\nTeo,x"}.items():
         paths[subject] = os.path.join(scratch, f"{subject}.txt")
         with open(paths[subject], "w", encoding="utf-8") as f:
             f.write(text)
     lines = scan_subject_files(spark, paths)
     got = sorted((r["subject"], r["student"], r["score"], r["reason"]) for r in check_mark_lines(lines).collect())
-    assert got == [("Fisica", "Pedro", 2.0, None), ("Fisica", "Rocio", 5.0, None),
-                   ("Ingles", "Ana", None, "mark"), ("Ingles", "Rocio", 4.0, None)]
+    assert got == [("Fisica", "Bruno", 8.0, None), ("Fisica", "Nerea", 1.5, None),
+                   ("Ingles", "Bruno", 6.25, None), ("Ingles", "Teo", None, "mark")]
 
 
 def test_quoted_field_scan(spark, scratch):
