@@ -5,7 +5,8 @@
     spark-submit --py-files tallykit.zip tallykit/__main__.py run top_words_per_book /data/exports --output /shared/top_words
 
 A job is any public function of ``tallykit.plans`` or ``tallykit.streaming``
-that takes ``(spark, data_dir)``.  ``--output`` writes the result as Parquet
+that takes ``(spark, data_dir)``, a folder of tables, or ``(spark, text_path)``,
+raw text files.  ``--output`` writes the result as Parquet
 (or CSV with ``--format csv``); otherwise the first rows are shown.
 """
 
@@ -25,7 +26,7 @@ import tallykit.streaming
 
 
 def jobs() -> dict[str, Callable]:
-    """Every function in the job packages whose first parameters are (spark, data_dir)."""
+    """Every function in the job packages whose first parameters are (spark, data_dir) or (spark, text_path)."""
     found: dict[str, Callable] = {}
     for package in (tallykit.plans, tallykit.streaming):
         for info in pkgutil.iter_modules(package.__path__):
@@ -34,7 +35,7 @@ def jobs() -> dict[str, Callable]:
                 if name.startswith("_") or fn.__module__ != module.__name__:
                     continue
                 params = list(inspect.signature(fn).parameters)
-                if params[:2] == ["spark", "data_dir"]:
+                if params[:2] in (["spark", "data_dir"], ["spark", "text_path"]):
                     found[name] = fn
     return found
 
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("data_dir", help="folder holding the <table>.parquet tables")
+    run.add_argument("data_dir", help="folder holding the <table>.parquet tables, or text files for a job that reads those")
     run.add_argument("--output", help="write the result here instead of showing it")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")

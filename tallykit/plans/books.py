@@ -22,6 +22,7 @@ from tallykit.plans.sql_parts import BOOK_WORDS_CTE, words_sql
 from tallykit.session import new_folder
 from tallykit.sources.sinks import sink_text
 from tallykit.sources.tables import read_table
+from tallykit.sources.text import scan_text_lines
 
 
 def book_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,21 +128,41 @@ def vocabulary_growth_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _saved_ranking(lines: DataFrame, output: str, *columns: str) -> DataFrame:
+    """The words of ``lines`` by falling frequency, saved as text with ``columns`` in this order, and read back.
+
+    Part files follow the range-partitioned sort, so the text is in rank
+    order; the write refuses an existing folder.
+    """
+    order = [F.desc("n"), F.asc("word")]
+    sink_text(word_totals(lines).orderBy(*order), output, *columns, sep="\t")
+    saved = lines.sparkSession.read.text(output).select(F.split(F.col("value"), "\t", 2).alias("_p"))
+    word, n = (F.get(F.col("_p"), columns.index(c)) for c in ("word", "n"))
+    return saved.select(word.alias("word"), n.cast("bigint").alias("n")).orderBy(*order)
+
+
 def book_word_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whole vocabulary ranked by frequency, saved as text lines ``n<TAB>word``.
 
-    The sorted ranking is written in rank order (part files follow the
-    range-partitioned sort); the write refuses an existing folder.  The
-    returned DataFrame reads the saved ranking back, ordered by n
+    The returned DataFrame reads the saved ranking back, ordered by n
     descending, then word.
     """
-    out = output or new_folder(spark, "book_word_ranking")
-    ranking = word_totals(book_lines(spark, data_dir)).orderBy(F.desc("n"), F.asc("word"))
-    sink_text(ranking, out, "n", "word", sep="\t")
-    saved = spark.read.text(out).select(F.split(F.col("value"), "\t", 2).alias("_p"))
-    return saved.select(
-        F.get(F.col("_p"), 1).alias("word"), F.get(F.col("_p"), 0).cast("bigint").alias("n")
-    ).orderBy(F.desc("n"), F.asc("word"))
+    return _saved_ranking(book_lines(spark, data_dir), output or new_folder(spark, "book_word_ranking"), "n", "word")
+
+
+def book_ranking_from_text(
+    spark: SparkSession, text_path: str, word: str = "dios", output: str | None = None
+) -> DataFrame:
+    """Vocabulary of text files ranked by frequency, saved as lines ``word<TAB>n``; prints how often ``word`` occurs.
+
+    ``text_path`` is a UTF-8 text file or a folder of them.
+    """
+    ranking = _saved_ranking(
+        scan_text_lines(spark, text_path), output or new_folder(spark, "book_ranking"), "word", "n"
+    )
+    found = ranking.where(F.col("word") == F.lower(F.lit(word))).first()
+    print(f"{word}: {found['n'] if found else 0}")
+    return ranking
 
 
 def book_word_lookup(spark: SparkSession, data_dir: str, word: str = "dios") -> DataFrame:

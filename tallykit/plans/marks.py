@@ -11,7 +11,7 @@ row, and a student's marks are few.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,10 +24,10 @@ from tallykit.operators.aggregates import (
     rounded_mean_by_key,
 )
 from tallykit.operators.ranking import ordered_list, top_k_per_group
-from tallykit.operators.sets import keys_absent_from
+from tallykit.operators.sets import keys_absent_from, union_all
 from tallykit.plans.sql_parts import MARK_CHECKED_CTE
 from tallykit.session import new_folder
-from tallykit.sources.marks import mark_quarantine, parse_marks
+from tallykit.sources.marks import mark_quarantine, parse_marks, scan_subject_files
 from tallykit.sources.sinks import read_csv_output, sink_csv
 from tallykit.sources.tables import read_table
 
@@ -39,6 +39,9 @@ REPORT_SCHEMA = StructType(
      StructField("value", StringType())]
 )
 
+#: Columns of the report over subject files, beside its section.
+REPORT_FIELDS = {"subject": "string", "student": "string", "pos": "int", "value": "double"}
+
 
 def _as_text(name: str):
     return F.col(name).cast("string")
@@ -190,6 +193,45 @@ def student_marks_report(
     return read_csv_output(spark, out, REPORT_SCHEMA)
 
 
+def marks_report_from_files(
+    spark: SparkSession, paths_by_subject: dict[str, str], output: str | None = None
+) -> DataFrame:
+    """Every mark analysis over one text file (or folder) per subject, as typed rows saved in JSON lines.
+
+    ``section`` names the analysis, as the jobs above are called; ``pos`` is a
+    mark's place in a preview or in a student's list, and ``value`` the mark,
+    mean or count.  What a section lacks is null.
+    """
+    out = output or new_folder(spark, "marks_report")
+    m = parse_marks(scan_subject_files(spark, paths_by_subject)).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
+    in_file_order = [F.col("file"), F.col("line_no")]
+    place = F.row_number().over(Window.partitionBy("student").orderBy("subject", *in_file_order))
+    failing = failing_counts(m)
+    sections = {
+        "subject_mark_preview": top_k_per_group(m, ["subject"], in_file_order, 3, "pos").withColumnRenamed("score", "value"),
+        "lowest_mark_per_student": min_by_key(m, "student", "score", "value"),
+        "mean_mark_per_student": rounded_mean_by_key(m, "student", "score", 2, "value"),
+        "failing_students_per_subject": failing.withColumnRenamed("n", "value"),
+        "hardest_subject": failing.orderBy(F.desc("n"), "subject").limit(1).withColumnRenamed("n", "value"),
+        "high_marks_per_student": count_at_least_by_key(m, "student", "score", HIGH_MARK, "value"),
+        "students_absent_from_subject": keys_absent_from(m, "student", "subject"),
+        "subjects_per_student": distinct_groups_by_key(m, "student", "subject", "value"),
+        "marks_per_student": m.select("student", place.alias("pos"), F.col("score").alias("value")),
+    }
+    rows = [
+        df.select(
+            F.lit(name).alias("section"),
+            *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in REPORT_FIELDS.items()],
+        )
+        for name, df in sections.items()
+    ]
+    try:
+        union_all(*rows).write.mode("errorifexists").json(out)
+    finally:
+        m.unpersist()
+    return spark.read.schema("section string, " + ", ".join(f"{c} {t}" for c, t in REPORT_FIELDS.items())).json(out)
+
+
 def mark_retakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students with more than one mark in a subject, with those marks in file order."""
     per_subject = marks(spark, data_dir).groupBy("subject", "student").agg(

@@ -49,12 +49,12 @@ def movie_means(lines: DataFrame) -> DataFrame:
 
 
 def movie_average_ratings_from_text(
-    spark: SparkSession, text_path: str, output: str
+    spark: SparkSession, text_path: str, output: str | None = None
 ) -> DataFrame:
     """Same job over raw text export files: read, parse, average, write CSV."""
-    means = movie_means(scan_text_lines(spark, text_path))
-    sink_csv(means, output)
-    return read_csv_output(spark, output, MOVIE_AVERAGE_SCHEMA)
+    out = output or new_folder(spark, "movie_average_ratings")
+    sink_csv(movie_means(scan_text_lines(spark, text_path)), out)
+    return read_csv_output(spark, out, MOVIE_AVERAGE_SCHEMA)
 
 
 def movie_average_ratings(

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
-from tallykit.plans import ratings, weather
+import pytest
+from pyspark.errors import AnalysisException
+
+from tallykit.plans import books, marks, ratings, weather
 from tallykit.sources.catalogue import scan_quoted_fields
 from tallykit.sources.marks import check_mark_lines, scan_subject_files
 from tallykit.sources.text import scan_delimited, scan_text_lines
@@ -59,3 +62,48 @@ def test_quoted_field_scan(spark, scratch):
         f.write('"1","Luna de Papel","Dir","90"\n"2",x,"Sol","D","80"\n')
     got = [(r["id"], r["title"], r["n_fields"]) for r in scan_quoted_fields(spark, src).collect()]
     assert got == [(1, "Luna de Papel", 4), (2, "Sol", 4)]
+
+
+def test_book_ranking_from_text_files(spark, scratch, capsys):
+    src, out = os.path.join(scratch, "books"), os.path.join(scratch, "ranking")
+    os.mkdir(src)
+    for name, text in {"a.txt": "El sol, el mar\n\nSol", "b.txt": "Más mar; EL mas"}.items():
+        with open(os.path.join(src, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    want = [("el", 3), ("mar", 2), ("sol", 2), ("mas", 1), ("más", 1)]
+    assert [tuple(r) for r in books.book_ranking_from_text(spark, src, "SOL", out).collect()] == want
+    assert capsys.readouterr().out == "SOL: 2\n"
+    assert [r["value"] for r in spark.read.text(out).collect()] == [f"{w}\t{n}" for w, n in want]
+    with pytest.raises(AnalysisException):
+        books.book_ranking_from_text(spark, src, output=out)
+    books.book_ranking_from_text(spark, src, "luna")
+    assert capsys.readouterr().out == "luna: 0\n"
+
+
+def test_marks_report_from_subject_files(spark, scratch):
+    # made-up names and marks for this test
+    paths = {}
+    for subject, text in {"Dibujo": "Vera,4\nHugo,8\nVera,7\n\nbad\n", "Musica": "Hugo,3.5\nIris,9\n"}.items():
+        paths[subject] = os.path.join(scratch, f"{subject}.txt")
+        with open(paths[subject], "w", encoding="utf-8") as f:
+            f.write(text)
+    got = {}
+    for section, *row in marks.marks_report_from_files(spark, paths).collect():
+        got.setdefault(section, set()).add(tuple(row))
+    assert got == {
+        "subject_mark_preview": {
+            ("Dibujo", "Vera", 1, 4.0), ("Dibujo", "Hugo", 2, 8.0), ("Dibujo", "Vera", 3, 7.0),
+            ("Musica", "Hugo", 1, 3.5), ("Musica", "Iris", 2, 9.0),
+        },
+        "lowest_mark_per_student": {(None, "Vera", None, 4.0), (None, "Hugo", None, 3.5), (None, "Iris", None, 9.0)},
+        "mean_mark_per_student": {(None, "Vera", None, 5.5), (None, "Hugo", None, 5.75), (None, "Iris", None, 9.0)},
+        "failing_students_per_subject": {("Dibujo", None, None, 1.0), ("Musica", None, None, 1.0)},
+        "hardest_subject": {("Dibujo", None, None, 1.0)},
+        "high_marks_per_student": {(None, "Vera", None, 1.0), (None, "Hugo", None, 1.0), (None, "Iris", None, 1.0)},
+        "students_absent_from_subject": {("Dibujo", "Iris", None, None), ("Musica", "Vera", None, None)},
+        "subjects_per_student": {(None, "Vera", None, 1.0), (None, "Hugo", None, 2.0), (None, "Iris", None, 1.0)},
+        "marks_per_student": {
+            (None, "Vera", 1, 4.0), (None, "Vera", 2, 7.0), (None, "Hugo", 1, 8.0), (None, "Hugo", 2, 3.5),
+            (None, "Iris", 1, 9.0),
+        },
+    }
