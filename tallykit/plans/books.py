@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallykit.functions.text import is_blank, words
+from tallykit.functions.text import WORD_PATTERN, is_blank, words
 from tallykit.operators.filters import drop_blank_lines, word_lookup
 from tallykit.operators.indexing import running_sum
 from tallykit.operators.ranking import top_k_per_group
@@ -195,6 +195,22 @@ def approx_distinct_book_words(spark: SparkSession, data_dir: str, rsd: float =
     return occ.agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_distinct"))
 
 
+def characteristic_words_per_book(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each book apart: frequent in it, found in few books.
+
+    The score is a word's occurrences in the book times the logarithm of all
+    books over those with the word.
+    """
+    with_words = book_lines(spark, data_dir).where(F.col("value").rlike(WORD_PATTERN))
+    n_all = with_words.select("book").distinct().agg(F.count(F.lit(1))).scalar()
+    counts = word_counts_per_book(spark, data_dir).withColumn(
+        "n_books", F.count(F.lit(1)).over(Window.partitionBy("word"))
+    )
+    scored = counts.withColumn("score", F.round(F.col("n") * F.ln(n_all / F.col("n_books")), 6))
+    ranked = top_k_per_group(scored, ["book"], [F.desc("score"), F.asc("word")], k)
+    return ranked.select("book", "rank", "word", "n", "n_books", "score")
+
+
 # Reference SQL (DuckDB) of the jobs above.  DuckDB lower-cases a final
 # capital sigma as 'σ'; the replace below applies the contextual rule first.
 _FINAL_SIGMA_FIX = "regexp_replace(value, '(\\p{L})Σ([^\\p{L}]|$)', '\\1ς\\2', 'g')"
@@ -272,3 +288,11 @@ SELECT book, line_no, new_words,
        sum(new_words) OVER (PARTITION BY book ORDER BY line_no)::BIGINT AS distinct_words
 FROM per_line
 """
+CHARACTERISTIC_WORDS_PER_BOOK_SQL = BOOK_WORDS_CTE.rstrip() + """, counts AS (
+  SELECT book, word, count(*) AS n, count(*) OVER (PARTITION BY word) AS n_books FROM book_words GROUP BY book, word
+), scored AS (
+  SELECT *, round(n * ln((SELECT count(DISTINCT book) FROM book_words) / n_books), 6) AS score FROM counts
+)
+SELECT book, row_number() OVER (PARTITION BY book ORDER BY score DESC, word)::INTEGER AS rank, word, n, n_books, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -8,15 +8,18 @@ joins with the catalogue involve one row per film, never one per rating.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallykit.functions.text import vowel_count
+from tallykit.functions.numbers import parse_int32
+from tallykit.functions.text import is_blank, split_items, strip_ws, vowel_count
 from tallykit.operators.filters import filter_min_vowels
 from tallykit.operators.ranking import top_k_per_group
 from tallykit.plans.ratings import movie_means, rating_lines, valid_rating_rows
-from tallykit.plans.sql_parts import CATALOGUE_PARSED_CTE, RATING_CHECKED_CTE
-from tallykit.sources.catalogue import film_genres, genre_items, parse_catalogue
+from tallykit.plans.sql_parts import CATALOGUE_PARSED_CTE, RATING_CHECKED_CTE, int_sql, strip_sql
+from tallykit.session import new_folder
+from tallykit.sources.catalogue import CATALOGUE_FIELDS, film_genres, genre_items, parse_catalogue
+from tallykit.sources.parsing import parse_once
 from tallykit.sources.tables import read_table
 
 
@@ -120,6 +123,55 @@ def catalogue_titles_rated_above_three(
     return joined.select("movie_id", "title", "avg_rating")
 
 
+def _amount(text: Column) -> Column:
+    """DECIMAL(18,2) of a plain decimal number that fits it without rounding, else null."""
+    s = strip_ws(text)
+    return F.when(s.rlike(r"^[+-]?([0-9]{1,16}(\.[0-9]{0,2})?|\.[0-9]{1,2})$"), s.try_cast("decimal(18,2)"))
+
+
+def typed_films(lines: DataFrame) -> DataFrame:
+    """Every non-blank catalogue line: line_id, value, the typed ``film``, and the first ``reason`` it is invalid."""
+    at = {name: F.get("fields", i) for i, name in enumerate(CATALOGUE_FIELDS)}
+
+    def text(name: str) -> Column:
+        return F.nullif(strip_ws(at[name]), F.lit("")).alias(name)
+
+    colour = strip_ws(at["colour"])
+    film = F.struct(
+        F.col("id"), text("title"), text("director"), parse_int32(at["duration"]).alias("duration_min"),
+        F.when(colour.isin("0", "1"), colour == "1").alias("colour"), text("aspect_ratio"),
+        parse_int32(at["year"]).alias("year"), text("age_rating"), text("country"), text("language"),
+        _amount(at["budget"]).alias("budget"), _amount(at["revenue"]).alias("revenue"), text("url"),
+        F.filter(F.transform(split_items(at["genres"]), strip_ws), lambda g: g != "").alias("genres"),
+    )
+    rows = parse_once(
+        parse_catalogue(lines.where(~is_blank("value"))).select("line_id", "value", "fields", "n_fields", "id"),
+        F.struct(film.alias("film")),
+    )
+    reason = F.when(F.col("n_fields") != len(CATALOGUE_FIELDS), F.lit("fields"))
+    for name in ("id", "duration_min", "colour", "year", "budget", "revenue"):
+        reason = reason.when(F.col("film")[name].isNull(), F.lit(name))
+    return rows.select("line_id", "value", "film", reason.alias("reason"))
+
+
+def clean_film_catalogue(
+    spark: SparkSession, data_dir: str, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """The catalogue as a typed table, one row per film id (its first valid line).
+
+    Writes the films, and beside them the invalid lines with their reason,
+    as Parquet; returns the written films.
+    """
+    out = output or new_folder(spark, "films")
+    lines = typed_films(read_table(spark, data_dir, "catalogue_lines"))
+    bad = lines.where(F.col("reason").isNotNull()).select("line_id", F.col("value").alias("line"), "reason")
+    bad.write.parquet(quarantine or new_folder(spark, "film_quarantine"))
+    valid = lines.where(F.col("reason").isNull()).select("line_id", "film.*")
+    films = top_k_per_group(valid, ["id"], [F.asc("line_id")], 1).drop("line_id", "rank")
+    films.write.parquet(out)
+    return spark.read.schema(films.schema).parquet(out)
+
+
 # Reference SQL (DuckDB) of the jobs above.
 _CATALOGUE = "WITH " + CATALOGUE_PARSED_CTE.strip()
 PARSE_CATALOGUE_LINES_SQL = _CATALOGUE + """
@@ -161,3 +213,18 @@ USER_GENRE_PREFERENCES_SQL = _RATED + """
 SELECT v.user_id, f.genre, count(*)::BIGINT AS n_ratings, avg(v.rating) AS avg_rating
 FROM valid_ratings v JOIN film_genres f ON v.movie_id = f.id GROUP BY v.user_id, f.genre
 """
+_AMOUNT = r"[+-]?([0-9]{1,16}(\.[0-9]{0,2})?|\.[0-9]{1,2})"
+_FILM_TEXTS = {"title": 2, "director": 3, "aspect_ratio": 6, "age_rating": 8, "country": 9, "language": 10, "url": 13}
+_T = {name: f"nullif({strip_sql(f'fields[{i}]')}, '') AS {name}" for name, i in _FILM_TEXTS.items()}
+_BUDGET, _REVENUE, _COLOUR = (strip_sql(f"fields[{i}]") for i in (11, 12, 5))
+CLEAN_FILM_CATALOGUE_SQL = _CATALOGUE + f"""
+SELECT id, {_T['title']}, {_T['director']}, {int_sql(strip_sql('fields[4]'))} AS duration_min,
+       {_COLOUR} = '1' AS colour, {_T['aspect_ratio']}, {int_sql(strip_sql('fields[7]'))} AS year,
+       {_T['age_rating']}, {_T['country']}, {_T['language']},
+       TRY_CAST({_BUDGET} AS DECIMAL(18,2)) AS budget, TRY_CAST({_REVENUE} AS DECIMAL(18,2)) AS revenue, {_T['url']},
+       list_filter(list_transform(string_split(genres, ','), lambda g: {strip_sql('g')}), lambda g: g <> '') AS genres
+FROM catalogue
+WHERE n_fields = 14 AND id IS NOT NULL AND duration_min IS NOT NULL AND year IS NOT NULL AND {_COLOUR} IN ('0', '1')
+  AND regexp_full_match({_BUDGET}, '{_AMOUNT}') AND regexp_full_match({_REVENUE}, '{_AMOUNT}')
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id) = 1
+"""

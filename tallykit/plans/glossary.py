@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallykit.functions.text import strip_ws
 from tallykit.operators.indexing import dense_index
 from tallykit.operators.filters import pairs_different, pairs_equal, words_non_vowel_initial, words_vowel_initial
 from tallykit.operators.sets import vocabulary_union, words_of_pairs
-from tallykit.plans.sql_parts import GLOSSARY_PAIRS_CTE
+from tallykit.plans.books import book_lines, word_counts_per_book
+from tallykit.plans.sql_parts import GLOSSARY_PAIRS_CTE, strip_sql, words_sql
 from tallykit.session import new_folder
 from tallykit.sources.sinks import folder_exists, sink_text
 from tallykit.sources.tables import read_table
@@ -109,6 +111,51 @@ def translation_pair_folders(spark: SparkSession, data_dir: str, output: str | N
     )
 
 
+def dictionary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """glossary, en, es: positional pairs, stripped and lower-cased, without empty sides."""
+    pairs = zip_glossary_lists(spark, data_dir)
+    tidy = pairs.select("glossary", *[F.lower(strip_ws(c)).alias(c) for c in ("en", "es")])
+    return tidy.where((F.col("en") != "") & (F.col("es") != ""))
+
+
+def consolidated_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One translation per English word: the one most glossaries give, ties by code point."""
+    votes = (
+        dictionary_pairs(spark, data_dir).distinct().groupBy("en", "es").agg(F.count(F.lit(1)).alias("n_glossaries"))
+    )
+    best = votes.groupBy("en").agg(
+        F.min(F.struct((-F.col("n_glossaries")).alias("votes"), "es")).alias("_best"),
+        F.count(F.lit(1)).alias("n_translations"),
+    )
+    return best.select("en", "_best.es", (-F.col("_best.votes")).alias("n_glossaries"), "n_translations")
+
+
+def book_glossary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book: how many of its words the glossaries translate, and the missing word that is most frequent.
+
+    Words are counted per book before they meet the glossaries, so a very
+    frequent word is one row per book in the join.
+    """
+    known = dictionary_pairs(spark, data_dir).select(F.col("es").alias("word")).distinct().withColumn("_known", F.lit(True))
+    counts = word_counts_per_book(spark, data_dir).join(known, "word", "left")
+    missing = F.when(F.col("_known").isNull(), F.struct((-F.col("n")).alias("n"), "word"))
+    covered = counts.groupBy("book").agg(
+        F.sum("n").alias("n_words"),
+        F.sum(F.when(F.col("_known"), F.col("n")).otherwise(0)).alias("n_covered"),
+        F.min(missing).alias("_missing"),
+    )
+    books = book_lines(spark, data_dir).select(F.col("book").alias("_book")).distinct()
+    none = F.lit(0).cast("bigint")
+    return books.join(covered, F.col("_book").eqNullSafe(F.col("book")), "left").select(
+        F.col("_book").alias("book"),
+        F.coalesce("n_words", none).alias("n_words"),
+        F.coalesce("n_covered", none).alias("n_covered"),
+        (F.col("n_covered") / F.col("n_words")).alias("coverage"),
+        F.col("_missing.word").alias("top_missing"),
+        F.coalesce(-F.col("_missing.n"), none).alias("n_missing"),
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above.
 ZIP_GLOSSARY_LISTS_SQL = GLOSSARY_PAIRS_CTE + "SELECT * FROM pairs"
 EQUAL_TRANSLATION_PAIRS_SQL = GLOSSARY_PAIRS_CTE + """
@@ -146,3 +193,28 @@ SELECT CASE WHEN coalesce(lower(substr(word, 1, 1)) IN ('a', 'e', 'i', 'o', 'u')
             THEN 'vowels' ELSE 'consonants' END, coalesce(word, '')
 FROM (SELECT DISTINCT word FROM word_lists)
 """
+_DICTIONARY = GLOSSARY_PAIRS_CTE.rstrip() + f""", tidy AS (
+  SELECT glossary, lower({strip_sql('en')}) AS en, lower({strip_sql('es')}) AS es FROM pairs
+), dictionary_pairs AS (
+  SELECT * FROM tidy WHERE en <> '' AND es <> ''
+)"""
+CONSOLIDATED_DICTIONARY_SQL = _DICTIONARY + """
+SELECT en, es, n_glossaries, count(*) OVER (PARTITION BY en) AS n_translations
+FROM (SELECT en, es, count(DISTINCT glossary) AS n_glossaries FROM dictionary_pairs GROUP BY en, es)
+QUALIFY row_number() OVER (PARTITION BY en ORDER BY n_glossaries DESC, es) = 1
+"""
+BOOK_GLOSSARY_COVERAGE_SQL = _DICTIONARY + f""", counts AS (
+  SELECT book, word, count(*) AS n, word IN (SELECT es FROM dictionary_pairs) AS known
+  FROM (SELECT book, unnest({words_sql('value')}) AS word FROM book_lines) GROUP BY book, word
+), missing AS (
+  SELECT book, word, n FROM counts WHERE NOT known
+  QUALIFY row_number() OVER (PARTITION BY book ORDER BY n DESC, word) = 1
+), totals AS (
+  SELECT book, sum(n) AS n_words, coalesce(sum(n) FILTER (WHERE known), 0) AS n_covered FROM counts GROUP BY book
+)
+SELECT b.book, coalesce(n_words, 0)::BIGINT AS n_words, coalesce(n_covered, 0)::BIGINT AS n_covered,
+       n_covered / n_words AS coverage, m.word AS top_missing, coalesce(m.n, 0)::BIGINT AS n_missing
+FROM (SELECT DISTINCT book FROM book_lines) b
+LEFT JOIN totals t ON t.book IS NOT DISTINCT FROM b.book
+LEFT JOIN missing m ON m.book IS NOT DISTINCT FROM b.book
+"""

@@ -240,6 +240,26 @@ def mark_retakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_subject.where(F.col("n_marks") > 1)
 
 
+def subject_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two subjects with common students: how many, and how their results correlate.
+
+    A student's result is the mean of all their scores in the subject.  The
+    join pairs the few subjects of one student, and each pair of subjects is
+    reduced in every task.  ``corr`` itself fails where all results are equal,
+    so the coefficient, null there, is made from its parts.
+    """
+    results = marks(spark, data_dir).groupBy("student", "subject").agg(F.round(F.avg("score"), 9).alias("result"))
+    a, b = (results.select("student", F.col("subject").alias(f"subject_{s}"), F.col("result").alias(s)) for s in "ab")
+    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return (
+        a.join(b, "student")
+        .where("subject_a < subject_b")
+        .groupBy("subject_a", "subject_b")
+        .agg(F.count(F.lit(1)).alias("n_students"), F.when(varied, pearson).alias("correlation"))
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above.
 PARSE_MARK_LINES_SQL = MARK_CHECKED_CTE + """
 SELECT line_id, subject, student, score FROM marks
@@ -301,3 +321,12 @@ MARK_RETAKES_SQL = MARK_CHECKED_CTE + """
 SELECT subject, student, count(*)::BIGINT AS n_marks, list(score ORDER BY file, line_no) AS scores
 FROM marks GROUP BY subject, student HAVING count(*) > 1
 """
+SUBJECT_CORRELATIONS_SQL = MARK_CHECKED_CTE.rstrip() + """, results AS (
+  SELECT student, subject, round(avg(score), 9) AS result FROM marks GROUP BY student, subject
+)
+SELECT a.subject AS subject_a, b.subject AS subject_b, count(*)::BIGINT AS n_students,
+       CASE WHEN min(a.result) < max(a.result) AND min(b.result) < max(b.result)
+            THEN corr(a.result, b.result) END AS correlation
+FROM results a JOIN results b ON a.student = b.student AND a.subject < b.subject
+GROUP BY a.subject, b.subject
+"""

@@ -9,12 +9,13 @@ pre-aggregated in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from tallykit.functions.dates import utc_date
+from tallykit.functions.dates import SECONDS_PER_DAY, utc_date
 from tallykit.operators.aggregates import mean_above, mean_by_key
+from tallykit.operators.ranking import top_k_per_group
 from tallykit.plans.sql_parts import RATING_CHECKED_CTE
 from tallykit.session import new_folder
 from tallykit.sources.ratings import (
@@ -33,6 +34,9 @@ MOVIE_AVERAGE_SCHEMA = StructType(
     [StructField("movie_id", IntegerType()), StructField("avg_rating", DoubleType())]
 )
 
+#: Epoch seconds of the years 1 to 9999.
+_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 
 def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating_lines table: line_id, file, line_no, value."""
@@ -217,6 +221,35 @@ def rating_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_movie_chart(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The most rated movies of every week, with last week's place and the weeks on the chart so far.
+
+    Lines whose parsed fields are all equal count once.  Weeks start on
+    Monday, UTC, and are named by that day.  Only the charts themselves, a
+    few rows a week, are followed from week to week.
+    """
+    day = F.floor(F.col("ts_seconds") / SECONDS_PER_DAY)
+    counted = (
+        valid_rating_rows(spark, data_dir)
+        .where(F.col("ts_seconds").between(*_CALENDAR_SECONDS))
+        .select("user_id", "movie_id", "rating", "ts_seconds")
+        .distinct()
+        .groupBy((day - F.pmod(day + 3, F.lit(7))).cast("int").alias("_monday"), "movie_id")
+        .agg(F.count(F.lit(1)).alias("n_ratings"))
+    )
+    chart = top_k_per_group(counted, ["_monday"], [F.desc("n_ratings"), F.asc("movie_id")], places)
+    so_far = Window.partitionBy("movie_id").orderBy("_monday")
+    last_week = F.lag("_monday").over(so_far) == F.col("_monday") - 7
+    return chart.select(
+        F.date_from_unix_date("_monday").alias("week"),
+        "rank",
+        "movie_id",
+        "n_ratings",
+        F.when(last_week, F.lag("rank").over(so_far)).alias("previous_rank"),
+        F.row_number().over(so_far).cast("int").alias("weeks_on_chart"),
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above.
 MOVIE_AVERAGE_RATINGS_SQL = RATING_CHECKED_CTE + """
 SELECT movie_id, avg(rating) AS avg_rating FROM rating_checked GROUP BY movie_id
@@ -295,3 +328,15 @@ MOVIE_RATING_TREND_PER_YEAR_SQL = RATING_CHECKED_CTE + """
 SELECT movie_id, year(ts)::INTEGER AS year, count(*)::BIGINT AS n_ratings, avg(rating) AS avg_rating
 FROM valid_ratings GROUP BY 1, 2
 """
+WEEKLY_MOVIE_CHART_SQL = RATING_CHECKED_CTE.rstrip() + """, counted AS (
+  SELECT date_trunc('week', ts)::DATE AS week, movie_id, count(*)::BIGINT AS n_ratings
+  FROM (SELECT DISTINCT user_id, movie_id, rating, ts FROM valid_ratings WHERE year(ts) BETWEEN 1 AND 9999)
+  GROUP BY 1, 2
+), chart AS (
+  SELECT *, row_number() OVER (PARTITION BY week ORDER BY n_ratings DESC, movie_id)::INTEGER AS rank
+  FROM counted QUALIFY rank <= 10
+)
+SELECT c.week, c.rank, c.movie_id, c.n_ratings, p.rank AS previous_rank,
+       (SELECT count(*) FROM chart e WHERE e.movie_id = c.movie_id AND e.week <= c.week)::INTEGER AS weeks_on_chart
+FROM chart c LEFT JOIN chart p ON p.movie_id = c.movie_id AND p.week = c.week - 7
+"""

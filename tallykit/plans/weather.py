@@ -9,7 +9,7 @@ sorting whole station-day groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallykit.functions.dates import utc_date
@@ -143,6 +143,31 @@ def weather_feed_quality(spark: SparkSession, data_dir: str, late_days: int = 1)
     )
 
 
+def hot_and_cold_spells(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
+    """Heat waves and cold spells: unbroken runs of at least ``min_days`` hot or cold days of a station.
+
+    Within a station and band, the date less the row number stays the same
+    exactly as long as no day is missing, so it names the run.
+    """
+    days = latest_weather_per_station_day(spark, data_dir).withColumn("day_category", band(F.col("temperature_max_c")))
+    extreme = days.where(F.col("obs_date").isNotNull() & (F.col("day_category") != MILD))
+    place = F.row_number().over(Window.partitionBy("station", "day_category").orderBy("obs_date"))
+    t = F.col("temperature_max_c")
+    known = F.when(~F.isnan(t), t)
+    return (
+        extreme.withColumn("_run", F.unix_date("obs_date") - place)
+        .groupBy("station", "day_category", "_run")
+        .agg(
+            F.min("obs_date").alias("first_day"),
+            F.max("obs_date").alias("last_day"),
+            F.count(F.lit(1)).cast("int").alias("n_days"),
+            F.when(F.col("day_category") == HOT, F.max(known)).otherwise(F.min(known)).alias("extreme_c"),
+        )
+        .where(F.col("n_days") >= min_days)
+        .select("station", "first_day", "last_day", "day_category", "n_days", "extreme_c")
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above.
 WEATHER_DAY_BANDS_SQL = f"""
 SELECT station, obs_date, loaded_at, temperature_max_c, {band_sql('temperature_max_c')} AS day_category
@@ -186,3 +211,18 @@ SELECT station, year(obs_date)::INTEGER AS year, month(obs_date)::INTEGER AS mon
        max(CASE WHEN NOT isnan(temperature_max_c) THEN temperature_max_c END) AS max_max_c
 FROM latest_weather GROUP BY 1, 2, 3
 """
+HOT_AND_COLD_SPELLS_SQL = LATEST_WEATHER_CTE.rstrip() + f""", banded AS (
+  SELECT station, obs_date, temperature_max_c AS t, {band_sql('temperature_max_c')} AS day_category,
+         lag(obs_date) OVER (PARTITION BY station ORDER BY obs_date) AS day_before,
+         lag({band_sql('temperature_max_c')}) OVER (PARTITION BY station ORDER BY obs_date) AS band_before
+  FROM latest_weather WHERE obs_date IS NOT NULL
+), runs AS (
+  SELECT *, sum(CASE WHEN day_before = obs_date - 1 AND band_before = day_category THEN 0 ELSE 1 END)
+              OVER (PARTITION BY station ORDER BY obs_date) AS run
+  FROM banded
+)
+SELECT station, min(obs_date) AS first_day, max(obs_date) AS last_day, day_category, count(*)::INTEGER AS n_days,
+       CASE WHEN day_category = 'Caluroso' THEN max(CASE WHEN NOT isnan(t) THEN t END)
+            ELSE min(CASE WHEN NOT isnan(t) THEN t END) END AS extreme_c
+FROM runs WHERE day_category <> 'Templado' GROUP BY station, run, day_category HAVING count(*) >= 3
+"""
