@@ -13,7 +13,7 @@ Matches never cross documents, and all are judged on the input text.
 
 Odd input: null and short texts keep everything; a repeated row is a copy, so
 its long passages go; rows sharing a doc_id are told apart by a checksum of
-their text; a missing doc_id stays missing.
+their text, which also stands in for a missing doc_id.
 """
 
 from __future__ import annotations
@@ -31,18 +31,19 @@ from tallykit.llm.storage import saved
 from tallykit.llm.text_names import LEAST, Names, anchors
 from tallykit.sources.tables import read_table
 
-_NO_DOC_ID = -(1 << 63)
-
-# A place packs a text's checksum (16 bits), a start (40) and a run length less one (8).
-_MARK, _START = 48, 8
+# A place packs a text's checksum (24 bits), a start (31) and a run length less one (8).
+_MARK, _START = 39, 8
+_MARKS = 1 << 24
+_STARTS = (1 << 31) - 1
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
-    """doc, mark, text: the key of a row that holds even where a doc_id is missing or shared."""
+    """doc_id, doc, mark, text: (doc, mark) tells texts apart even where a doc_id is missing or shared."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     return documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_DOC_ID)).alias("doc"),
-        F.pmod(F.crc32(text), F.lit(1 << 15)).alias("mark"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("doc"),
+        F.pmod(F.crc32(text), F.lit(_MARKS)).alias("mark"),
         text.alias("text"),
     )
 
@@ -52,7 +53,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
             data = np.frombuffer(text.as_buffer(), np.uint8)
-            mark = zlib.crc32(data) % (1 << 15)
+            mark = zlib.crc32(data) % _MARKS
             for low, high, core, whole in anchors(data):
                 place = mark << _MARK | low << _START | high - low
                 columns = core.view(np.int64), whole.view(np.int64), np.full(len(low), doc), place
@@ -66,7 +67,7 @@ def _window_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             data = np.frombuffer(text.as_buffer(), np.uint8)
             found, named = [], []
             for place in places.as_py():
-                low, more = place >> _START & ((1 << 40) - 1), place & 255
+                low, more = place >> _START & _STARTS, place & 255
                 found.append(Names(data[low : low + more + LEAST]).all(LEAST))
                 named.append((place >> _START << _START) + (np.arange(more + 1) << _START))
             name, place = np.concatenate(found).view(np.int64), np.concatenate(named)
@@ -90,8 +91,8 @@ def repeated_starts(keyed: DataFrame) -> DataFrame:
     )
     # A text among others with its core is named further once, by its first or last run.
     some = judged.where("settled or follows or precedes")
-    known = F.collect_list(F.when(F.col("settled"), F.col("place"))).alias("places")
-    undecided = F.collect_list(F.when(F.col("follows") | F.col("precedes"), F.col("place"))).alias("open")
+    known = F.collect_set(F.when(F.col("settled"), F.col("place"))).alias("places")
+    undecided = F.collect_set(F.when(F.col("follows") | F.col("precedes"), F.col("place"))).alias("open")
     texts = saved(some.groupBy("doc", mark.alias("mark")).agg(known, undecided), "repeated-runs")
 
     windows = (
@@ -102,7 +103,7 @@ def repeated_starts(keyed: DataFrame) -> DataFrame:
     order = Window.partitionBy("name").orderBy("doc", "place")
     company = F.lag("doc").over(order).isNotNull() | F.lead("doc").over(order).isNotNull()
     repeated = windows.select("doc", "place", company.alias("repeats")).where("repeats")
-    singles = repeated.groupBy("doc", mark.alias("mark")).agg(F.collect_list("place").alias("places"))
+    singles = repeated.groupBy("doc", mark.alias("mark")).agg(F.collect_set("place").alias("places"))
     return saved(
         texts.select("doc", "mark", "places").union(singles).groupBy("doc", "mark").agg(F.flatten(F.collect_list("places")).alias("places")),
         "repeated-places",
@@ -111,7 +112,7 @@ def repeated_starts(keyed: DataFrame) -> DataFrame:
 
 def removed_spans(size: int, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(starts, ends) of the maximal runs of bytes covered by repeated windows."""
-    low = places >> _START & ((1 << 40) - 1)
+    low = places >> _START & _STARTS
     change = np.zeros(size + 1, np.int64)
     np.add.at(change, low, 1)
     np.add.at(change, low + (places & 255) + LEAST, -1)
@@ -130,16 +131,16 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, places in zip(batch["doc"], batch["text"], batch["places"]):
+            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
                 starts, ends = removed_spans(len(text), np.array([] if places is None else places, np.int64))
                 edges = [0, *np.stack((starts, ends), axis=1).ravel().tolist(), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 spans = [{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist())]
-                rows.append((None if doc == _NO_DOC_ID else doc, len(text), kept, spans))
+                rows.append((None if pd.isna(doc_id) else doc_id, len(text), kept, spans))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "kept", "removed"]).astype({"doc_id": "Int64"})
 
     schema = "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"
-    return keyed.join(repeated_starts(keyed), ["doc", "mark"], "left").select("doc", "text", "places").mapInPandas(cut, schema)
+    return keyed.join(repeated_starts(keyed), ["doc", "mark"], "left").select("doc_id", "text", "places").mapInPandas(cut, schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
