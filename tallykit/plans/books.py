@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallykit.functions.text import WORD_PATTERN, is_blank, words
@@ -203,14 +203,33 @@ def characteristic_words_per_book(spark: SparkSession, data_dir: str, k: int = 1
     """
     with_words = book_lines(spark, data_dir).where(F.col("value").rlike(WORD_PATTERN))
     n_all = with_words.select("book").distinct().agg(F.count(F.lit(1))).scalar()
-    counts = word_counts_per_book(spark, data_dir).withColumn(
-        "n_books", F.count(F.lit(1)).over(Window.partitionBy("word"))
-    )
-    scored = counts.withColumn("score", F.round(F.col("n") * F.ln(n_all / F.col("n_books")), 6))
+    counts = word_counts_per_book(spark, data_dir)
+    n_books = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_books"))
+    scored = counts.join(n_books, "word").withColumn("score", F.round(F.col("n") * F.ln(n_all / F.col("n_books")), 6))
     ranked = top_k_per_group(scored, ["book"], [F.desc("score"), F.asc("word")], k)
     return ranked.select("book", "rank", "word", "n", "n_books", "score")
 
 
+def book_collocations(spark: SparkSession, data_dir: str, least: int = 5) -> DataFrame:
+    """Neighbouring words of a line, and how much more often they meet than chance would have it.
+
+    ``lift`` is the pair's occurrences times all pairs, over the pairs that begin
+    with ``first`` times those that end with ``second``.  Pairs are counted once per
+    task before they move, and the totals come from those counts.
+    """
+    of_line = book_lines(spark, data_dir).select(words(F.col("value")).alias("w")).where(F.size("w") > 1)
+    neighbours = F.arrays_zip(
+        F.slice("w", F.lit(1), F.size("w") - 1).alias("first"), F.slice("w", F.lit(2), F.size("w") - 1).alias("second")
+    )
+    pairs = of_line.select(F.inline(neighbours)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    firsts = pairs.groupBy("first").agg(F.sum("n").alias("n_first"))
+    seconds = pairs.groupBy("second").agg(F.sum("n").alias("n_second"))
+    n_pairs = firsts.select(F.sum("n_first").cast("double")).scalar()
+    often = pairs.where(F.col("n") >= least).join(firsts, "first").join(seconds, "second")
+    lift = F.col("n") * n_pairs / (F.col("n_first").cast("double") * F.col("n_second"))
+    return often.select("first", "second", "n", lift.alias("lift"))
+
+
 # Reference SQL (DuckDB) of the jobs above.  DuckDB lower-cases a final
 # capital sigma as 'σ'; the replace below applies the contextual rule first.
 _FINAL_SIGMA_FIX = "regexp_replace(value, '(\\p{L})Σ([^\\p{L}]|$)', '\\1ς\\2', 'g')"
@@ -296,3 +315,14 @@ CHARACTERISTIC_WORDS_PER_BOOK_SQL = BOOK_WORDS_CTE.rstrip() + """, counts AS (
 SELECT book, row_number() OVER (PARTITION BY book ORDER BY score DESC, word)::INTEGER AS rank, word, n, n_books, score
 FROM scored QUALIFY rank <= 10
 """
+
+BOOK_COLLOCATIONS_SQL = f"""
+WITH lines AS (SELECT {words_sql(_FINAL_SIGMA_FIX)} AS w FROM book_lines), pairs AS (
+  SELECT unnest(w[:-2]) AS first, unnest(w[2:]) AS second FROM lines WHERE len(w) > 1
+), counts AS (
+  SELECT first, second, count(*)::BIGINT AS n FROM pairs GROUP BY first, second
+)
+SELECT first, second, n, n * (SELECT sum(n) FROM counts)::DOUBLE / (
+  (SUM(n) OVER (PARTITION BY first))::DOUBLE * (SUM(n) OVER (PARTITION BY second))) AS lift
+FROM counts QUALIFY n >= 5
+"""

@@ -10,12 +10,15 @@ row, and a student's marks are few.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallykit.functions.numbers import round_half_even
+from tallykit.functions.text import WHITESPACE_CLASS
 from tallykit.operators.aggregates import (
     count_at_least_by_key,
     distinct_groups_by_key,
@@ -90,9 +93,15 @@ def failing_students_per_subject(spark: SparkSession, data_dir: str) -> DataFram
     return failing_counts(marks(spark, data_dir))
 
 
-def hardest_subject(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subject with most failing students; ties go to the first name in code-point order."""
-    return failing_counts(marks(spark, data_dir)).orderBy(F.desc("n"), "subject").limit(1)
+def hardest_subject(spark: SparkSession, data_dir: str, subjects: Sequence[str] = ()) -> DataFrame:
+    """The subject with most failing students.
+
+    Ties go to the subject listed first in ``subjects``, the report's order;
+    subjects not in it follow in code-point order.
+    """
+    listed = F.array(*[F.lit(s) for s in subjects]).cast("array<string>")
+    place = F.nullif(F.array_position(listed, F.col("subject")), F.lit(0))
+    return failing_counts(marks(spark, data_dir)).orderBy(F.desc("n"), F.asc_nulls_last(place), "subject").limit(1)
 
 
 def high_marks_per_student(spark: SparkSession, data_dir: str, high_mark: float = HIGH_MARK) -> DataFrame:
@@ -232,6 +241,22 @@ def marks_report_from_files(
     return spark.read.schema("section string, " + ", ".join(f"{c} {t}" for c, t in REPORT_FIELDS.items())).json(out)
 
 
+def student_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whose name is written in several ways: every spelling, and the most frequent one to keep.
+
+    Spellings belong to one name when they differ only in case and in the white
+    space inside; on a tie the first spelling by code point is kept.
+    """
+    name = F.lower(F.regexp_replace("student", f"{WHITESPACE_CLASS}+", " ")).alias("name")
+    spellings = marks(spark, data_dir).groupBy("student").agg(F.count(F.lit(1)).alias("n_marks")).select("*", name)
+    names = spellings.groupBy("name").agg(
+        F.min(F.struct((-F.col("n_marks")).alias("fewest"), "student"))["student"].alias("keep"),
+        F.count(F.lit(1)).alias("n_spellings"),
+    )
+    several = names.where(F.col("n_spellings") > 1)
+    return spellings.join(several, "name").select("student", "keep", "n_marks")
+
+
 def mark_retakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students with more than one mark in a subject, with those marks in file order."""
     per_subject = marks(spark, data_dir).groupBy("subject", "student").agg(
@@ -330,3 +355,11 @@ SELECT a.subject AS subject_a, b.subject AS subject_b, count(*)::BIGINT AS n_stu
 FROM results a JOIN results b ON a.student = b.student AND a.subject < b.subject
 GROUP BY a.subject, b.subject
 """
+
+STUDENT_NAME_VARIANTS_SQL = MARK_CHECKED_CTE.rstrip() + f""", spellings AS (
+  SELECT student, lower(regexp_replace(student, '{WHITESPACE_CLASS}+', ' ', 'g')) AS name, count(*)::BIGINT AS n_marks
+  FROM marks GROUP BY student
+)
+SELECT student, first_value(student) OVER (PARTITION BY name ORDER BY n_marks DESC, student) AS keep, n_marks
+FROM spellings QUALIFY count(*) OVER (PARTITION BY name) > 1
+"""

@@ -86,9 +86,20 @@ def movies_rated_above_three(
     Writes the result as a CSV folder (replacing earlier output), prints the
     first ``preview`` rows of the written result, and returns it.
     """
+    return _saved_above(rating_lines(spark, data_dir), output, threshold, preview)
+
+
+def movies_rated_above_three_from_text(
+    spark: SparkSession, text_path: str, output: str | None = None, threshold: float = 3.0, preview: int = 10
+) -> DataFrame:
+    """Same job over raw text export files."""
+    return _saved_above(scan_text_lines(spark, text_path), output, threshold, preview)
+
+
+def _saved_above(lines: DataFrame, output: str | None, threshold: float, preview: int) -> DataFrame:
+    spark = lines.sparkSession
     out = output or new_folder(spark, "movies_rated_above_three")
-    parsed = parse_ratings_loose(rating_lines(spark, data_dir).select("value"))
-    above = mean_above(parsed, "movie_id", "rating", threshold, "avg_rating")
+    above = mean_above(parse_ratings_loose(lines.select("value")), "movie_id", "rating", threshold, "avg_rating")
     sink_csv(above, out)
     result = read_csv_output(spark, out, MOVIE_AVERAGE_SCHEMA)
     if preview:

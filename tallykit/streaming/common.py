@@ -28,17 +28,21 @@ def file_stream(
     return reader.parquet(source)
 
 
+#: Partition column that tells micro-batches apart in a stored table.
+BATCH_COLUMN = "batch_id"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch as partition ``batch_id`` of the table at ``path``.
+    """Write one micro-batch as its own partition of the table at ``path``.
 
     Dynamic partition overwrite replaces only that partition, so a batch that
     is replayed after a failure is written exactly once.
     """
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(BATCH_COLUMN)
         .parquet(path)
     )
 

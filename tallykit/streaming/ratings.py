@@ -13,7 +13,9 @@ from tallykit.session import new_folder
 from tallykit.sources.ratings import epoch_to_timestamp, parse_ratings_loose, valid_ratings, validate_ratings
 from tallykit.sources.store import Store, read_parquet
 from tallykit.sources.tables import stream_path, table_path
-from tallykit.streaming.common import FILES_PER_BATCH, file_stream, kept_while, run_until_caught_up, write_batch
+from tallykit.streaming.common import (
+    BATCH_COLUMN, FILES_PER_BATCH, file_stream, kept_while, run_until_caught_up, write_batch,
+)
 
 # How late, in rating time, a line may arrive and still be counted.
 LATENESS = "90 days"
@@ -85,16 +87,14 @@ def run_rating_ingest(spark: SparkSession, source: str, schema, folders: StreamF
 
 def ingested_ratings(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """The typed ratings written by the ingest stream."""
-    return read_parquet(
-        spark, "line_id bigint, user_id int, movie_id int, rating double, ts timestamp", folders.result
-    )
+    schema = "line_id bigint, user_id int, movie_id int, rating double, ts timestamp"
+    return read_parquet(spark, schema, folders.result).drop(BATCH_COLUMN)
 
 
 def ingested_quarantine(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """The rejected non-blank lines written by the ingest stream, with reasons."""
-    return read_parquet(
-        spark, "line_id bigint, file string, line_no bigint, value string, reason string", folders.quarantine
-    )
+    schema = "line_id bigint, file string, line_no bigint, value string, reason string"
+    return read_parquet(spark, schema, folders.quarantine).drop(BATCH_COLUMN)
 
 
 def restartable_rating_ingest(spark: SparkSession, data_dir: str, folders: StreamFolders | None = None) -> DataFrame:

@@ -136,3 +136,28 @@ def test_subjects_that_go_together(spark):
     folder = table_folder(spark, mark_lines=(mark_rows(lines), MARK_DDL))
     found = [(a, b, n, c and round(c, 9)) for a, b, n, c in rows(marks.subject_correlations(spark, folder))]
     assert found == [("Art", "Botany", 3, 1.0), ("Art", "Chess", 2, None), ("Botany", "Chess", 2, None)]
+
+
+def test_word_pairs_meet_more_often_than_chance(spark):
+    lines = ["a a a", "A-b", "a", "b c"] * 5
+    folder = table_folder(spark, book_lines=([(i, "x", i, v) for i, v in enumerate(lines)], BOOK_DDL))
+    # 20 pairs: (a, a) 10 times, (a, b) and (b, c) 5 times each
+    assert rows(books.book_collocations(spark, folder)) == [
+        ("a", "a", 10, 10 * 20 / (15 * 10)), ("a", "b", 5, 5 * 20 / (15 * 5)), ("b", "c", 5, 5 * 20 / (5 * 5)),
+    ]
+    assert rows(books.book_collocations(spark, folder, least=6)) == [("a", "a", 10, 10 * 20 / (15 * 10))]
+
+
+def test_names_spelled_in_several_ways(spark):
+    lines = ["Ana  Gil,5", "ana gil,6", "ANA\tGIL,7", "ana gil,8", "José,5", "JOSÉ,5", "Jose,5", "Eva,x", "eva,1"]
+    folder = table_folder(spark, mark_lines=(mark_rows({"Arte": lines}), MARK_DDL))
+    assert rows(marks.student_name_variants(spark, folder)) == [
+        ("ANA\tGIL", "ana gil", 1), ("Ana  Gil", "ana gil", 1), ("JOSÉ", "JOSÉ", 1), ("José", "JOSÉ", 1), ("ana gil", "ana gil", 2),
+    ]
+
+
+def test_hardest_subject_follows_the_order_of_the_report(spark):
+    failing = {"Arte": ["a,1"], "Fisica": ["a,2", "b,9"], "Latin": ["c,3"]}
+    folder = table_folder(spark, mark_lines=(mark_rows(failing), MARK_DDL))
+    assert rows(marks.hardest_subject(spark, folder)) == [("Arte", 1)]
+    assert rows(marks.hardest_subject(spark, folder, ["Musica", "Latin", "Fisica"])) == [("Latin", 1)]
