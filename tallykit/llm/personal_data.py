@@ -34,7 +34,7 @@ LEAST_DIGITS = 7
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]++(?:\.[0-9]+){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile("[0-9@]")
@@ -67,7 +67,7 @@ def pattern_spans(text: str) -> list[Span]:
         return []
     found = list(_emails(text))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append((m.start(), m.end(), "ip"))
     for m in _CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0])
@@ -80,30 +80,45 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def _windows(text: str) -> Iterator[tuple[str, list[Span]]]:
+    """Windows around digits and ``@`` with the patterns' spans, unless one reaches beyond its window."""
+    spans: dict[int, list[Span]] = {}
+    for a, b, kind in pattern_spans(text):
+        for start in range(a // WINDOW * WINDOW, b, WINDOW):
+            spans.setdefault(start, []).append((a - start, b - start, kind))
+    hint = _HINT.search(text)
+    while hint:
+        start = hint.start() // WINDOW * WINDOW
+        own = spans.get(start, [])
+        if all(0 <= a and b <= WINDOW for a, b, _ in own):
+            yield text[start : start + WINDOW], own
+        hint = _HINT.search(text, start + WINDOW)
+
+
 def labelled_windows(documents: DataFrame, most: int = TRAINING_WINDOWS) -> DataFrame:
-    """(text, spans): up to ``most`` windows around digits and ``@``, labelled by the patterns.
+    """(text, spans): up to ``most`` different windows around digits and ``@``, labelled by the patterns.
 
-    The choice depends on the windows' content alone, so it is the same in every run.
+    Those with the smallest hashes are taken, so the choice is the same in every
+    run.  A count of windows by the length of their hash tells beforehand how small
+    it must be; only about twice ``most`` windows then leave the tasks, however many
+    tasks there are.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                text = text or ""
-                spans, last = None, -1
-                for m in _HINT.finditer(text):
-                    start = m.start() // WINDOW * WINDOW
-                    if start == last:
-                        continue
-                    last, spans = start, pattern_spans(text) if spans is None else spans
-                    own = [s for s in spans if s[0] < start + WINDOW and s[1] > start]
-                    if all(start <= a and b <= start + WINDOW for a, b, _ in own):
-                        rows.append((text[start : start + WINDOW], [(a - start, b - start, k) for a, b, k in own]))
+            rows = [w for text in batch["text"] if text for w in _windows(text)]
             yield pd.DataFrame(rows, columns=["text", "spans"])
 
     windows = documents.select("text").mapInPandas(cut, f"text string, spans {_SPANS}")
-    return windows.orderBy(F.xxhash64("text"), "text").limit(most)
+    windows = windows.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    windows = windows.withColumn("bits", F.length(F.bin("hash")))
+    by_bits = windows.groupBy("bits").agg(F.approx_count_distinct("hash").alias("n")).orderBy("bits").collect()  # 63 rows at most
+    found, bits = 0, 0
+    for row in by_bits:
+        if found < 1.2 * most:
+            found, bits = found + row["n"], row["bits"]
+    small = windows.where(F.col("bits") <= bits).groupBy("hash", "text").agg(F.min("spans").alias("spans"))
+    return small.orderBy("hash", "text").limit(most).select("text", "spans")
 
 
 def _without_country_code(text: str, spans: list[Span]) -> tuple[str, list[Span]]:

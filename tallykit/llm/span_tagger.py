@@ -13,6 +13,9 @@ import numpy as np
 #: Characters a window holds; windows overlap by half.
 WINDOW = 96
 
+#: Windows scored at a time, which bounds the memory that a long text takes.
+_TOGETHER = 512
+
 _HIDDEN = 16
 _CLASSES = 128
 
@@ -51,8 +54,8 @@ class SpanTagger:
             self.allowed[:, tag] = False
             self.allowed[[tag - 1, tag], tag] = True
 
-    def _run(self, way: str, x: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states of one direction for windows x (batch, time), and what training needs."""
+    def _run(self, way: str, x: np.ndarray, training: bool = True) -> tuple[np.ndarray, list]:
+        """Hidden states of one direction for windows x (batch, time), and what ``training`` needs."""
         inputs, recurrent = self.weights[way + "x"], self.weights[way + "h"]
         n, steps = x.shape
         h = c = np.zeros((n, _HIDDEN), np.float32)
@@ -67,7 +70,8 @@ class SpanTagger:
             tc = np.tanh(c)
             h = o * tc
             states[t] = h
-            trace.append((i, f, o, g, before, last, tc))
+            if training:
+                trace.append((i, f, o, g, before, last, tc))
         return states, trace
 
     def _back(self, way: str, x: np.ndarray, trace: list, grad: np.ndarray, grads: dict) -> None:
@@ -89,8 +93,8 @@ class SpanTagger:
 
     def emissions(self, x: np.ndarray) -> np.ndarray:
         """Scores (batch, time, tag) of windows of character classes."""
-        forward, _ = self._run("f", x)
-        backward, _ = self._run("b", x[:, ::-1])
+        forward, _ = self._run("f", x, training=False)
+        backward, _ = self._run("b", x[:, ::-1], training=False)
         both = np.concatenate((forward, backward[::-1]), axis=2)
         return (both @ self.weights["out"] + self.weights["bias"]).transpose(1, 0, 2)
 
@@ -197,12 +201,14 @@ class SpanTagger:
                 stretches.append([cell])
         found = []
         for stretch in stretches:
-            scores = self.emissions(np.stack([padded[c * half : c * half + WINDOW] for c in stretch])) * weight[:, None]
-            total = np.zeros(((len(stretch) + 1) * half, scores.shape[2]), np.float32)
+            total = np.zeros(((len(stretch) + 1) * half, len(self.weights["bias"])), np.float32)
             norm = np.zeros(len(total), np.float32)
-            for k, s in enumerate(scores):
-                total[k * half : k * half + WINDOW] += s
-                norm[k * half : k * half + WINDOW] += weight
+            for first in range(0, len(stretch), _TOGETHER):
+                part = stretch[first : first + _TOGETHER]
+                scores = self.emissions(np.stack([padded[c * half : c * half + WINDOW] for c in part])) * weight[:, None]
+                for k, s in enumerate(scores, first):
+                    total[k * half : k * half + WINDOW] += s
+                    norm[k * half : k * half + WINDOW] += weight
             tags = self.decode((total / norm[:, None])[None])[0]
             edges = np.flatnonzero(np.diff(np.concatenate(([0], (tags > 0) * (tags + tags % 2), [0]))) != 0)
             starts = set(np.flatnonzero(tags % 2).tolist())
