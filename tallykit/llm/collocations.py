@@ -1,8 +1,8 @@
 """Phrases whose words stand together more often than chance would have it.
 
 Every word of a text begins a suffix, cut off after five words, at the end of
-its piece of text, or at a word too rare to be part of any counted phrase.  The
-suffixes form a tree whose leaves carry totals; a phrase's count is the sum of
+its piece of text, or before two words that stand together too rarely to be part
+of any counted phrase.  The suffixes form a tree whose leaves carry totals; a phrase's count is the sum of
 the leaves below it.  The tree is partitioned by word prefixes: a prefix with
 more suffixes than one task should hold is lengthened by a word, again and
 again, and what is left are subtrees that are built apart from each other, each
@@ -16,12 +16,12 @@ are ordered by their text.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from itertools import repeat
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +37,10 @@ TOP = 2000
 #: Suffixes under one prefix that a task sorts together; prefixes with more are lengthened.
 PREFIX_BUDGET = 500_000
 
-#: Distinct words or suffixes that a task counts before it passes them on.
-_MOST_COUNTED = 400_000
+#: Words that a task counts together before it passes the counts on.
+_SLICE_WORDS = 3_000_000
 
-#: Bits of the sieve that tells frequent words: 8 MB, whatever the input's size.
+#: Bits of a sieve that tells frequent words or pairs: 8 MB, whatever the input's size.
 _SIEVE_BITS = 26
 
 #: Stands for the end of a piece, and is no byte of UTF-8.
@@ -57,86 +57,116 @@ def tokens(text: bytes) -> list[bytes]:
     return text.translate(_BYTES).replace(_END, b" \xff ").split(b" ")
 
 
-def _counted(batches: Iterator[pa.RecordBatch], items: Callable[[str, bytes], Iterable[bytes]]) -> Iterator[pa.RecordBatch]:
-    """Counts of what ``items(lang, text)`` gives for every text, as rows (lang, item, n)."""
-    counts: dict[str, Counter] = {}
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
+    """(lang, words, ids): many texts of a language as places in a list of their words, ``_END`` being 0."""
+    known: dict[str, dict[bytes, int]] = {}
+    found: dict[str, list[np.ndarray]] = {}
+    sizes: dict[str, int] = {}
 
-    def passed_on() -> Iterator[pa.RecordBatch]:
-        for lang, counter in counts.items():
-            for nothing in (b"", _END):
-                counter.pop(nothing, None)
-            names = pa.array(counter.keys(), pa.binary()).cast(pa.string())
-            columns = [pa.array([lang] * len(counter), pa.string()), names, pa.array(counter.values(), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "item", "n"])
-        counts.clear()
+    def passed_on(lang: str) -> tuple[str, list[bytes], np.ndarray]:
+        sizes[lang] = 0
+        return lang, list(known.pop(lang)), np.concatenate(found.pop(lang))
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-            counts.setdefault(lang, Counter()).update(items(lang, text.as_py()))
-            if sum(map(len, counts.values())) > _MOST_COUNTED:
-                yield from passed_on()
-    yield from passed_on()
+            words, ids = known.setdefault(lang, {_END: 0}), found.setdefault(lang, [])
+            of_text = [w for w in tokens(text.as_py()) if w]
+            of_text.append(_END)
+            for word in set(of_text).difference(words):
+                words[word] = len(words)
+            ids.append(np.fromiter(map(words.__getitem__, of_text), np.int64, len(of_text)))
+            sizes[lang] = sizes.get(lang, 0) + len(of_text)
+            if sizes[lang] > _SLICE_WORDS:
+                yield passed_on(lang)
+    for lang in list(known):
+        yield passed_on(lang)
+
+
+def _rows(lang: str, items: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([lang] * len(items), pa.string()), pa.array(items, pa.binary()).cast(pa.string()), pa.array(counts)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "item", "n"])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """(lang, item, n): how often every word occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _counted(batches, lambda lang, text: tokens(text))
+        for lang, words, ids in _slices(batches):
+            yield _rows(lang, words[1:], np.bincount(ids, minlength=len(words))[1:])
 
     partial = texts.mapInArrow(count, "lang string, item string, n long")
     return partial.groupBy("lang", "item").agg(F.sum("n").alias("n"))
 
 
-def _slot(lang: Column, word: Column) -> Column:
-    return F.xxhash64(lang, word).bitwiseAND(F.lit((1 << _SIEVE_BITS) - 1))
+def _sieve(names: DataFrame) -> Broadcast:
+    """A bit for every name (long) in the only column, found by its lowest bits; others share bits by chance."""
+    slot = F.col(names.columns[0]).bitwiseAND(F.lit((1 << _SIEVE_BITS) - 1))
+    parts = names.groupBy(F.shiftright(slot, 15).alias("part")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND(F.lit(0x7FFF))).alias("bits")
+    )
+    bits = np.zeros((1 << _SIEVE_BITS - 15, 1 << 12), np.uint8)
+    for row in parts.toLocalIterator():  # at most 2,048 rows of 4 KB
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return names.sparkSession.sparkContext.broadcast(bits.ravel())
 
 
-def _sieve(words: DataFrame) -> dict[int, bytes]:
-    """Bitmaps that hold the slots of all ``words``, and by chance those of a few others."""
-    slots = words.select(_slot(F.col("lang"), F.col("item")).alias("slot"))
-    parts = slots.groupBy(F.shiftright("slot", 15).alias("part")).agg(
-        F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit(0x7FFF))).alias("bits")
-    )
-    return {r["part"]: bytes(r["bits"]) for r in parts.collect()}  # at most 2,048 rows of 4 KB
+def _sifted(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Which of the names may have a bit in the sieve."""
+    slots = (names & np.uint64((1 << _SIEVE_BITS) - 1)).astype(np.int64)
+    return bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1
+
+
+def _word_names(lang: str, words: list[bytes]) -> np.ndarray:
+    """The names that Spark's xxhash64(lang, word) gives."""
+    seed = xxhash.xxh64_intdigest(lang.encode(), 42)
+    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
+
+
+def _pair_names(names: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """A name for every two neighbouring words."""
+    mixed = names[ids[:-1]] * np.uint64(0x9E3779B97F4A7C15) + names[ids[1:]]
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def frequent_pairs(texts: DataFrame, frequent: DataFrame, least: int) -> DataFrame:
+    """(name): names of neighbouring words that occur ``least`` times or more; others may share a name by chance."""
+    sieve = _sieve(frequent.select(F.xxhash64("lang", "item").alias("name")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, ids in _slices(batches):
+            names = _word_names(lang, words)
+            often = _sifted(sieve.value, names)
+            often[0] = False
+            pairs, counts = np.unique(_pair_names(names, ids)[often[ids[:-1]] & often[ids[1:]]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["name", "n"])
+
+    return texts.mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("name")
 
 
-def suffixes(texts: DataFrame, frequent: DataFrame, most_words: int = MOST_WORDS) -> DataFrame:
+def suffixes(texts: DataFrame, pairs: DataFrame, most_words: int = MOST_WORDS) -> DataFrame:
     """(lang, item, n): suffixes of two words or more, every word followed by a line feed.
 
-    They end before words that are surely not in ``frequent``.  A suffix has a row
-    from every task that found it.
+    They end where a pair of words begins that is surely not in ``pairs``.  A
+    suffix has a row from every slice of texts that holds it.
     """
-    sieve = texts.sparkSession.sparkContext.broadcast(_sieve(frequent))
+    sieve = _sieve(pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, dict[bytes, bytes]] = {}
-        seeds = {}
-        mask = (1 << _SIEVE_BITS) - 1
-
-        def kept(lang: str, word: bytes) -> bytes:
-            slot = xxhash.xxh64_intdigest(word, seeds[lang]) & mask
-            bits = sieve.value.get(slot >> 15)
-            return word if bits and bits[(slot & 0x7FFF) >> 3] >> (slot & 7) & 1 else _END
-
-        def items(lang: str, text: bytes) -> Iterator[bytes]:
-            if lang not in seeds:
-                seeds[lang] = xxhash.xxh64_intdigest(lang.encode(), 42)
-            found = tokens(text)
-            words = known.setdefault(lang, {_END: _END, b"": b""})
-            if len(words) > _MOST_COUNTED:
-                words = known[lang] = {_END: _END, b"": b""}
-            for word in set(found) - words.keys():
-                words[word] = kept(lang, word)
-            found = [w for w in map(words.__getitem__, found) if w]
-            ends = [_END] * most_words
-            shifted = [(found + ends)[k:] for k in range(most_words)]
-            for suffix in map(b"\n".join, zip(found, *shifted[1:], repeat(_END))):
-                suffix = suffix[: suffix.index(_END)]
-                if suffix.count(b"\n") > 1:
-                    yield suffix
-
-        return _counted(batches, items)
+        for lang, words, ids in _slices(batches):
+            goes_on = _sifted(sieve.value, _pair_names(_word_names(lang, words), ids)) & (ids[:-1] > 0) & (ids[1:] > 0)
+            goes_on = np.append(goes_on, np.zeros(most_words, bool))
+            at = np.flatnonzero(goes_on)
+            longer, suffix = np.ones(len(at), bool), ids[at]
+            sizes = np.ones(len(at), np.int64)
+            for k in range(1, most_words):  # number the suffixes of k words, then lengthen them
+                longer &= goes_on[at + k - 1]
+                sizes += longer
+                following = np.where(longer, ids[np.minimum(at + k, len(ids) - 1)], 0)
+                suffix = np.unique(suffix * len(words) + following, return_inverse=True)[1]
+            _, first, counts = np.unique(suffix, return_index=True, return_counts=True)
+            spans = zip(at[first].tolist(), sizes[first].tolist())
+            items = [b"".join([words[w] + b"\n" for w in ids[i : i + size].tolist()]) for i, size in spans]
+            yield _rows(lang, items, counts)
 
     return texts.mapInArrow(count, "lang string, item string, n long")
 
@@ -214,7 +244,7 @@ def phrase_counts(texts: DataFrame, least: int = LEAST_COUNT, budget: int = PREF
     """Phrases (lang, phrase, words, n) that occur ``least`` times or more, and the words (lang, n) of every language."""
     words = saved(word_counts(texts), "word-counts")
     frequent = words.filter(F.col("n") >= least)
-    found = saved(suffixes(texts, frequent), "suffixes")
+    found = saved(suffixes(texts, frequent_pairs(texts, frequent, least)), "suffixes")
     levels = crowded_prefixes(found, budget)
 
     rooted = found.withColumn("root_words", F.lit(1))
