@@ -23,6 +23,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,9 @@ _SLICE_CHARS = 1 << 21
 #: Words whose ids a worker remembers before it starts afresh.
 _MOST_WORDS = 1_000_000
 
+#: New words merged in one call.
+_TOGETHER = 64
+
 #: Letters, perhaps with a space before and a mark after them.
 _PLAIN = re.compile(r"( ?)([^\W\d_]+)([.,]?)")
 
@@ -73,36 +77,63 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
+        space = chr(_BYTE_SIGNS[0x20])
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        spanning = [i for t, i in vocabulary.items() if space in t.lstrip(space)]
+        if any(re.search(r"[^\W\d_] ", self.tokenizer.decode([i])) for i in spanning):
+            raise ValueError("tokens of this tokenizer span several words")
+        #: Which ids begin with a space.
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for t, i in vocabulary.items() if t.startswith(space)]] = True
         self.marks = dict(zip(("", ".", ",", "\n"), self._ids(["", ".", ",", "\n"])))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _word_ids(self, word: str) -> bytes:
-        """Ids of one word with the space before it.
-
-        Single line breaks stand alone; letters go straight to the merges, and a
-        mark after them has ids of its own.
-        """
-        if "\n" in word:
-            return self.marks["\n"].join(map(self._word_ids, word.split("\n")))
-        plain = _PLAIN.fullmatch(word)
-        if not plain or not plain[2].isalpha():
-            return self._ids([word])[0]
-        signs = plain[2] if plain[2].isascii() else plain[2].encode().decode("latin-1").translate(_BYTE_SIGNS)
-        signs = chr(_BYTE_SIGNS[0x20]) * len(plain[1]) + signs
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes() + self.marks[plain[3]]
+    def _letter_ids(self, word: re.Match) -> bytes:
+        """Ids of letters, which go straight to the merges, and of the mark after them."""
+        signs = (word[1] + word[2]).encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes() + self.marks[word[3]]
 
     def _remembered(self, words: list[str]) -> list[bytes]:
+        """Ids of words, each with the space before it; single line breaks inside them stand alone."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > _MOST_WORDS:
             self.known = {}
             new = words
-        for word in new:
-            self.known[word] = self._word_ids(word)
+        broken = [w for w in new if "\n" in w]
+        parts = {p for w in broken for p in w.split("\n")}.difference(self.known)
+        spaced, others = [], []
+        for word in chain(parts, (w for w in new if "\n" not in w)):
+            plain = _PLAIN.fullmatch(word)
+            if not plain or not plain[2].isalpha():
+                others.append(word)
+            elif plain[1]:
+                spaced.append(plain)
+            else:
+                self.known[word] = self._letter_ids(plain)
+        spaced.sort(key=lambda plain: plain[2].isascii())
+        for k in range(0, len(spaced), _TOGETHER):
+            self._learn_together(spaced[k : k + _TOGETHER])
+        self.known.update(zip(others, self._ids(others)))
+        for word in broken:
+            self.known[word] = self.marks["\n"].join(map(self.known.__getitem__, word.split("\n")))
         return [self.known[w] for w in words]
 
+    def _learn_together(self, words: list[re.Match]) -> None:
+        """Remember words of letters after a space, all merged in one go: no merge crosses a space."""
+        text = "".join(" " + w[2] for w in words)
+        if text.isascii():
+            signs = text.replace(" ", chr(_BYTE_SIGNS[0x20]))
+        else:
+            signs = text.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        ids = np.array([t.id for t in self.tokenizer.model.tokenize(signs)], "<u4")
+        data = ids.tobytes()
+        bounds = [4 * b for b in np.flatnonzero(self.begins[ids]).tolist()] + [len(data)]
+        for word, start, end in zip(words, bounds, bounds[1:], strict=False):
+            self.known[word[0]] = data[start:end] + self.marks[word[3]]
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text, each followed by the end id."""
         spaced = pc.match_substring_regex(texts, r"[\s\v\p{Z}\x{85}]{2}|^ | $").to_numpy(zero_copy_only=False)
@@ -249,7 +280,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                part = int(re.search(r"part-(\d+)", name)[1])
+                part = int(re.match(r"part-(\d+)", name.rpartition("/")[2])[1])
                 found = [(d, len(i), zlib.crc32(i.astype("<u4").tobytes())) for d, i in unpack(content.as_py())]
                 doc_ids, counts, sums = (np.array(x, np.int64) for x in zip(*found)) if found else ((), (), ())
                 before = np.cumsum(counts, dtype=np.int64) - counts if found else ()
