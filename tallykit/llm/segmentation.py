@@ -17,7 +17,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,9 @@ N_BEST = 3
 #: Words whose segmentation a worker remembers before it starts afresh.
 _MOST_WORDS = 400_000
 
+#: Words whose n best segmentations a worker remembers.
+_MOST_CHOICES = 50_000
+
 #: New words scored together, and the longest ones scored that way.
 _TOGETHER, _LONGEST = 4096, 40
 
@@ -77,6 +80,7 @@ class PieceLattice:
         alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.pieces))
         self.word = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else ""))
         self.known: dict[str, tuple[bytes, float, float]] = {}
+        self.choices: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
         self._grow_tree()
 
     def _grow_tree(self) -> None:
@@ -132,19 +136,34 @@ class PieceLattice:
         before it is followed.
         """
         forward, into = self._lattice(word)
-        push, pop = heapq.heappush, heapq.heappop
+        push, pop, turn = heapq.heappush, heapq.heappop, count()
         found = []
-        paths = [(-forward[-1], len(word), (), 0.0)]
+        # (estimate, order of arrival, position, pieces behind it, their score)
+        paths = [(-forward[-1], next(turn), len(word), None, 0.0)]
         while paths and len(found) < n:
-            _, at, ids, behind = pop(paths)
+            _, _, at, pieces, behind = pop(paths)
             while at:  # follow the best piece at once, keep the others for later
-                first, *rest = sorted([(-(forward[i] + s + behind), i, p + ids, s + behind) for i, s, p in into[at]])
+                first, *rest = sorted(
+                    [(-(forward[i] + s + behind), next(turn), i, (p, pieces), s + behind) for i, s, p in into[at]]
+                )
                 for path in rest:
                     push(paths, path)
-                _, at, ids, behind = first
-            found.append((behind, ids))
+                _, _, at, pieces, behind = first
+            ids: list[int] = []
+            while pieces:
+                piece, pieces = pieces
+                ids += piece
+            found.append((behind, tuple(ids)))
         return found, -paths[0][0] if paths else -math.inf
 
+    def ranked(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """The ``n`` best segmentations of a word, remembered for the texts to come."""
+        if (word, n) not in self.choices:
+            if len(self.choices) >= _MOST_CHOICES:
+                self.choices = {}
+            self.choices[word, n] = self.best(word, n)[0]
+        return self.choices[word, n]
+
     def _remember(self, words: list[str]) -> None:
         """Best ids, their score, and the second best segmentation's loss, for many words at once.
 
@@ -152,12 +171,12 @@ class PieceLattice:
         best path, the best piece not taken at any point tells the loss, just as
         the first open path of the search does.
         """
-        size, count, most = max(map(len, words)), len(words), self.longest_piece
+        size, n, most = max(map(len, words)), len(words), self.longest_piece
         chars = np.frombuffer("".join(w.ljust(size, "\0") for w in words).encode("utf-32-le", "surrogatepass"), "<u4")
-        chars = np.append(chars.reshape(count, size), np.zeros((count, most), "<u4"), axis=1).astype(np.int64)
-        scores = np.full((most, count, size), -np.inf)
-        ids = np.full((most, count, size), -1, np.int32)
-        row, start = map(np.ravel, np.indices((count, size)))
+        chars = np.append(chars.reshape(n, size), np.zeros((n, most), "<u4"), axis=1).astype(np.int64)
+        scores = np.full((most, n, size), -np.inf)
+        ids = np.full((most, n, size), -1, np.int32)
+        row, start = map(np.ravel, np.indices((n, size)))
         node = np.zeros(len(row), np.int64)
         for k in range(most):
             key = node << 21 | chars[row, start + k]
@@ -165,20 +184,20 @@ class PieceLattice:
             found = self.keys[at] == key
             row, start, node = row[found], start[found], self.targets[at[found]]
             scores[k, row, start], ids[k, row, start] = self.node_scores[node], self.node_ids[node]
-        forward = np.full((count, size + 1), -np.inf)
-        second, taken = forward.copy(), np.zeros((count, size + 1), np.int64)
+        forward = np.full((n, size + 1), -np.inf)
+        second, taken = forward.copy(), np.zeros((n, size + 1), np.int64)
         forward[:, 0] = 0
-        every = np.arange(count)
+        every = np.arange(n)
         for end in range(1, size + 1):
             lengths = range(min(most, end), 0, -1)
-            ways = np.stack([forward[:, end - n] + scores[n - 1, :, end - n] for n in lengths])
+            ways = np.stack([forward[:, end - k] + scores[k - 1, :, end - k] for k in lengths])
             way = ways.argmax(axis=0)
             taken[:, end], forward[:, end] = lengths[0] - way, ways[way, every]
             ways[way, every] = -np.inf
             second[:, end] = ways.max(axis=0)
-        at = np.fromiter(map(len, words), np.int64, count)
-        total, loss = forward[every, at], np.full(count, np.inf)
-        path, steps = np.zeros((count, size), "<i4"), np.zeros(count, np.int64)
+        at = np.fromiter(map(len, words), np.int64, n)
+        total, loss = forward[every, at], np.full(n, np.inf)
+        path, steps = np.zeros((n, size), "<i4"), np.zeros(n, np.int64)
         rows = np.flatnonzero(total > -np.inf)
         while len(rows):
             end = at[rows]
@@ -200,7 +219,7 @@ class PieceLattice:
 
     def learn(self, words: set[str]) -> None:
         """Remember the best segmentation of every word."""
-        new = words - self.known.keys()
+        new = words.difference(self.known)
         if len(self.known) + len(new) > _MOST_WORDS:
             self.known = {}
             new = words
@@ -223,9 +242,13 @@ class PieceLattice:
             return np.zeros(0, "<i4"), 0.0, []
         pieces, scores, losses = zip(*map(self.known.__getitem__, words))
         ids, total = np.frombuffer(b"".join(pieces), "<i4"), math.fsum(scores)
-        close = sorted(np.argsort(np.array(losses), kind="stable")[: n - 1].tolist()) if n > 1 else []
+        close, left = [], list(losses)
+        while len(close) < n - 1 and (least := min(left)) < math.inf:
+            close.append(left.index(least))
+            left[close[-1]] = math.inf
+        close.sort()
         places = [sum(map(len, pieces[:k])) // 4 for k in close]
-        choices = [self.best(words[k], n)[0] for k in close]
+        choices = [self.ranked(words[k], n) for k in close]
         lost = [[c[0][0] - score for score, _ in c] for c in choices]
         picks = sorted((sum(x[i] for x, i in zip(lost, p)), p) for p in product(*(range(len(c)) for c in choices)))
         others = []
