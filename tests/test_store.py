@@ -23,10 +23,10 @@ def test_merges_add_up_and_touch_only_their_parts(spark, scratch):
     store = Store(spark, os.path.join(scratch, "s"), "k int, v int", ("k",))
     assert content(store) == {}
     store.merge(spark.createDataFrame([(i, i) for i in range(200)], "k int, v int"), highest)
-    before = store._newest()[2]
+    before = store._newest().placed
     store.merge(spark.createDataFrame([(5, 9), (None, 1)], "k int, v int"), highest)
     store.merge(spark.createDataFrame([], "k int, v int"), highest)
-    after = store._newest()[2]
+    after = store._newest().placed
     assert content(store) == {i: i for i in range(200)} | {5: 9, None: 1}
     assert 1 <= sum(after[p] != before[p] for p in before) <= 2
     store.replace(spark.createDataFrame([(5, 2), (7, 0)], "k int, v int"))
@@ -49,3 +49,28 @@ def test_an_abandoned_merge_is_ignored(spark, scratch, monkeypatch):
         store.merge(spark.createDataFrame([(4, 4)], "k int, v int"), highest)
     monkeypatch.undo()
     assert content(store) == {1: 1, 2: 2, 3: 3}
+
+
+def test_a_store_gets_more_parts_as_it_grows(spark, scratch):
+    store = Store(spark, os.path.join(scratch, "s"), "k int, v int", ("k",), parts=2, part_rows=50)
+    store.merge(spark.range(1000).selectExpr("int(id) k", "int(id) v"), highest)
+    assert store._newest().parts == 2
+    store.merge(spark.createDataFrame([(5, 9), (2000, 1)], "k int, v int"), highest)
+    grown = store._newest()
+    assert grown.parts == 32 and len({folder for folder, _ in grown.placed.values()}) == 1
+    assert sum(n for _, n in grown.placed.values()) == 1001
+    store.replace(spark.createDataFrame([(7, 0)], "k int, v int"))
+    assert content(store) == {i: i for i in range(1000)} | {5: 9, 7: 0, 2000: 1}
+    assert len({folder for folder, _ in store._newest().placed.values()}) == 2
+
+
+def test_a_large_part_is_written_by_several_tasks(spark, scratch):
+    store = Store(spark, os.path.join(scratch, "s"), "k int, v int", ("k",), parts=1)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        store.merge(spark.range(0, 200_000, 1, 8).selectExpr("int(id) k", "int(hash(id)) v"), highest)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(store.read().inputFiles()) > 1
+    assert store.read().count() == 200_000
