@@ -1,51 +1,41 @@
-"""Licence notices in documents, found by set similarity with known wordings.
+"""Licences in documents, found by set similarity with known wordings.
 
 Two searches run over every text's words.  Fixed phrases (``mit license``)
-are located word by word.  Known wordings, which people shorten and reword,
-are joined with all blocks of words that contain at least ``CONTAINMENT`` of a
-wording's distinct words.  The join is exact: the words of each wording are
-put in order of their frequency in the corpus, rarest first, and a block that
-lacks all words of the short rare prefix, is too short, or misses too many
-words on the way cannot reach the threshold and is left early.
+are located word by word.  Known wordings, from one-line notices to whole
+licences, are joined with all blocks of words that contain at least
+``CONTAINMENT`` of a wording's distinct words, since people shorten and reword
+them.  The join is exact.  Words are ordered by their frequency in the corpus,
+rarest first.  A block that lacks every word of a wording's short rare prefix
+cannot reach the threshold, so an index from prefix words to wordings names the
+pairs to look at; of these, the ones that have too few words left from their
+first common word on are dropped uncompared.
 
 Odd input: a null or empty text has no words; repeated rows are scanned one
-by one; an empty table gives an empty result.
+by one; an empty table gives an empty result; a very long text is read in blocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallykit.llm.license_texts import WORDINGS
 from tallykit.sources.tables import read_table
 
 #: Fixed phrases and the licences they name.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Usual wordings of notices, with the licences they belong to; 32 words at most.
-WORDINGS = (
-    ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("lgpl", "This library is licensed under the GNU Lesser General Public License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike International License"),
-    ("all-rights-reserved", "All rights reserved. No part of this publication may be reproduced"),
-)
-
 #: Share of a wording's distinct words that a block must contain.
 CONTAINMENT = 0.85
 
-#: Words in a block; a new one starts every half, so notices of up to half fit whole into one.
+#: Words in the smallest block; long wordings have larger ones, doubled until they fill half of one.
+#: A new block starts every half, so whatever fills up to half of one fits whole into some block.
 BLOCK_WORDS = 64
 
 _WORD_BYTES = bytes(
@@ -54,7 +44,7 @@ _WORD_BYTES = bytes(
 )
 _SCHEMA = (
     "doc_id long, n_words long, places array<struct<word:long,label:string>>,"
-    " notices array<struct<word:long,label:string,score:double>>"
+    " notices array<struct<word:long,size:long,label:string,score:double>>"
 )
 
 
@@ -78,18 +68,29 @@ def word_frequencies(documents: DataFrame, vocabulary: Sequence[bytes]) -> dict[
     return {bytes(r["word"]): r["n"] for r in counted.groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
 
+def block_words(wording: str) -> int:
+    """Words in the blocks that a wording is compared with."""
+    size = BLOCK_WORDS
+    while size < 2 * len(words_of(wording)):
+        size *= 2
+    return size
+
+
 class NoticeSearch:
     """Finds fixed phrases and blocks that contain most of a known wording."""
 
-    def __init__(self, frequencies: dict[bytes, int]) -> None:
+    def __init__(self, wordings: Sequence[tuple[str, str]], frequencies: dict[bytes, int]) -> None:
         self.phrases = [(phrase.encode().split(), label) for phrase, label in PHRASES.items()]
+        vocabulary = {w for _, wording in wordings for w in words_of(wording)}
+        self.ranks = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (frequencies.get(w, 0), w)))}
         self.wordings = []
-        self.rare: set[bytes] = set()
-        for label, wording in WORDINGS:
-            words = sorted(set(words_of(wording)), key=lambda w: (frequencies.get(w, 0), w))
-            need = math.ceil(CONTAINMENT * len(words))
-            self.wordings.append((label, words, need))
-            self.rare.update(words[: len(words) - need + 1])
+        self.index: defaultdict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        for label, wording in wordings:
+            ranked = sorted(set(words_of(wording)), key=self.ranks.__getitem__)
+            need = math.ceil(CONTAINMENT * len(ranked))
+            for position, word in enumerate(ranked[: len(ranked) - need + 1]):
+                self.index[word].append((len(self.wordings), position))
+            self.wordings.append((label, [self.ranks[w] for w in ranked], need, block_words(wording)))
 
     def places(self, words: list[bytes]) -> list[dict]:
         """Every place where a phrase's words stand next to each other."""
@@ -103,41 +104,51 @@ class NoticeSearch:
                     found.append({"word": start, "label": label})
         return found
 
+    def _pairs(self, words: list[bytes]) -> dict[tuple[int, int], int]:
+        """(wording, start of block) of all pairs that share a prefix word, with the first one's position."""
+        pairs: dict[tuple[int, int], int] = {}
+        for i, word in enumerate(words):
+            if word in self.index:
+                for wording, position in self.index[word]:
+                    half = self.wordings[wording][3] // 2
+                    for start in {i // half * half, max(0, i // half - 1) * half}:
+                        pairs[wording, start] = min(position, pairs.get((wording, start), position))
+        return pairs
+
     def notices(self, words: list[bytes]) -> list[dict]:
-        """Per wording, the first block that contains most of it."""
-        if self.rare.isdisjoint(words):
+        """Every block that contains most of a wording, with the share contained."""
+        if self.index.keys().isdisjoint(words):
             return []
-        step = BLOCK_WORDS // 2
-        starts = sorted({max(0, i // step - k) * step for i, w in enumerate(words) if w in self.rare for k in (0, 1)})
-        best: dict[str, dict] = {}
-        for start in starts:
-            block = set(words[start : start + BLOCK_WORDS])
-            for label, wording, need in self.wordings:
-                missed = 0
-                if len(block) < need:
-                    continue
-                for word in wording:
-                    missed += word not in block
-                    if missed > len(wording) - need:
-                        break
-                else:
-                    score = 1 - missed / len(wording)
-                    if label not in best or score > best[label]["score"]:
-                        best[label] = {"word": start, "label": label, "score": score}
-        return list(best.values())
-
-
-def find_notices(documents: DataFrame) -> DataFrame:
+        found = []
+        blocks: dict[tuple[int, int], list[int]] = {}
+        for (wording, start), position in sorted(self._pairs(words).items()):
+            label, ranked, need, size = self.wordings[wording]
+            if (start, size) not in blocks:
+                known = {self.ranks[w] for w in words[start : start + size] if w in self.ranks}
+                blocks[start, size] = sorted(known)
+            block = blocks[start, size]
+            left = len(block) - bisect_left(block, ranked[position])
+            if min(left, len(ranked) - position) < need:
+                continue
+            shared = len(set(ranked).intersection(block))
+            if shared >= need:
+                found.append({"word": start, "size": size, "label": label, "score": shared / len(ranked)})
+        return found
+
+
+def find_notices(documents: DataFrame, wordings: Sequence[tuple[str, str]] = WORDINGS) -> DataFrame:
     """(doc_id, n_words, places, notices) of every document.
 
-    ``places`` are the phrases found, by word number; ``notices`` the known
-    wordings, by the first word of the best block, with the share contained.
+    ``places`` are the phrases found, by word number.  ``notices`` are all
+    blocks that contain most of one of the ``wordings`` (label, text), by first
+    word and size, with the share contained.  The wordings go to every task, so
+    their number is bounded by memory; their length is not.
     """
-    vocabulary = sorted({w for _, wording in WORDINGS for w in words_of(wording)})
+    vocabulary = sorted({w for _, wording in wordings for w in words_of(wording)})
     frequencies = word_frequencies(documents, vocabulary)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        search = NoticeSearch(frequencies)
+        search = NoticeSearch(wordings, frequencies)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
