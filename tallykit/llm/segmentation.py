@@ -32,13 +32,13 @@ SPACE = "▁"
 N_BEST = 3
 
 #: Words whose segmentation a worker remembers before it starts afresh.
-_MOST_WORDS = 400_000
+_MOST_WORDS = 150_000
 
 #: Words whose n best segmentations a worker remembers.
-_MOST_CHOICES = 50_000
+_MOST_CHOICES = 30_000
 
 #: New words scored together, and the longest ones scored that way.
-_TOGETHER, _LONGEST = 4096, 40
+_TOGETHER, _LONGEST = 2048, 40
 
 #: Characters of documents segmented at a time, which bounds a task's memory.
 _SLICE_CHARS = 1 << 21
