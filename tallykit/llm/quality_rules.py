@@ -161,7 +161,7 @@ def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
 
 def good_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with all their columns."""
-    rows = measured(documents, F.struct(*[documents[c] for c in documents.columns]))
+    rows = saved(measured(documents, F.struct(*[documents[c] for c in documents.columns])), "quality-documents")
     return judged(rows, adaptive_limits(rows)).where("kept").select("row.*")
 
 
