@@ -230,6 +230,29 @@ def book_collocations(spark: SparkSession, data_dir: str, least: int = 5) -> Dat
     return often.select("first", "second", "n", lift.alias("lift"))
 
 
+def book_search_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For every word, the books and lines where it stands, written as a table sorted by word.
+
+    Words are counted per line before they move.  The table is dealt out by
+    ranges of words, so the statistics in its files tell a lookup which small
+    part to read (see ``lines_with_word``).
+    """
+    out = output or new_folder(spark, "book_index")
+    per_line = word_occurrences(book_lines(spark, data_dir), "book", "line_no").groupBy("word", "book", "line_no")
+    index = (
+        per_line.agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("word", "book")
+        .agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+    )
+    index.repartitionByRange("word", "book").sortWithinPartitions("word", "book").write.parquet(out)
+    return spark.read.schema(index.schema).parquet(out)
+
+
+def lines_with_word(index: DataFrame, word: str) -> DataFrame:
+    """The rows of a search index for one word, in any case."""
+    return index.where(F.col("word") == F.lower(F.lit(word)))
+
+
 # Reference SQL (DuckDB) of the jobs above.  DuckDB lower-cases a final
 # capital sigma as 'σ'; the replace below applies the contextual rule first.
 _FINAL_SIGMA_FIX = "regexp_replace(value, '(\\p{L})Σ([^\\p{L}]|$)', '\\1ς\\2', 'g')"
@@ -326,3 +349,7 @@ SELECT first, second, n, n * (SELECT sum(n) FROM counts)::DOUBLE / (
   (SUM(n) OVER (PARTITION BY first))::DOUBLE * (SUM(n) OVER (PARTITION BY second))) AS lift
 FROM counts QUALIFY n >= 5
 """
+BOOK_SEARCH_INDEX_SQL = _BOOK_WORDS + """
+SELECT w.word, w.book, count(*) AS n, list_sort(list(DISTINCT l.line_no)) AS line_nos
+FROM book_words w JOIN book_lines l USING (line_id) GROUP BY w.word, w.book
+"""

@@ -172,6 +172,30 @@ def clean_film_catalogue(
     return spark.read.schema(films.schema).parquet(out)
 
 
+def box_office_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the films of each country and year cost, earned and were rated, with subtotals and a grand total.
+
+    Ratings are one row per film before they meet the films, so money counts once.
+    """
+    rated = _movie_rating_sums(spark, data_dir).withColumnRenamed("movie_id", "id")
+    films = clean_film_catalogue(spark, data_dir).select("id", "country", "year", "budget", "revenue").join(rated, "id", "left")
+    level = {0: "country_year", 1: "country", 3: "all"}
+    grouping = F.grouping_id()
+    name = F.when(grouping == 0, level[0]).when(grouping == 1, level[1]).otherwise(level[3])
+    return (
+        films.rollup("country", "year")
+        .agg(
+            name.alias("level"),
+            F.count(F.lit(1)).alias("n_films"),
+            F.sum("budget").alias("budget"),
+            F.sum("revenue").alias("revenue"),
+            F.coalesce(F.sum("n_ratings"), F.lit(0).cast("bigint")).alias("n_ratings"),
+            (F.sum("sum_rating") / F.sum("n_ratings")).alias("avg_rating"),
+        )
+        .select("level", "country", "year", "n_films", "budget", "revenue", "n_ratings", "avg_rating")
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above.
 _CATALOGUE = "WITH " + CATALOGUE_PARSED_CTE.strip()
 PARSE_CATALOGUE_LINES_SQL = _CATALOGUE + """
@@ -228,3 +252,12 @@ WHERE n_fields = 14 AND id IS NOT NULL AND duration_min IS NOT NULL AND year IS
   AND regexp_full_match({_BUDGET}, '{_AMOUNT}') AND regexp_full_match({_REVENUE}, '{_AMOUNT}')
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id) = 1
 """
+BOX_OFFICE_REPORT_SQL = f"""
+SELECT CASE grouping(country, year) WHEN 0 THEN 'country_year' WHEN 1 THEN 'country' ELSE 'all' END AS level,
+       country, year, count(*) AS n_films, sum(budget)::DECIMAL(28,2) AS budget, sum(revenue)::DECIMAL(28,2) AS revenue,
+       coalesce(sum(n), 0)::BIGINT AS n_ratings, sum(total) / sum(n) AS avg_rating
+FROM ({CLEAN_FILM_CATALOGUE_SQL}) films
+LEFT JOIN ({RATING_CHECKED_CTE} SELECT movie_id, count(*) AS n, sum(rating) AS total FROM valid_ratings GROUP BY movie_id) rated
+  ON rated.movie_id = films.id
+GROUP BY ROLLUP (country, year) HAVING count(*) > 0
+"""

@@ -9,10 +9,10 @@ exactly, and null equals null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallykit.functions.text import strip_ws
+from tallykit.functions.text import WORD_PATTERN, strip_ws
 from tallykit.operators.indexing import dense_index
 from tallykit.operators.filters import pairs_different, pairs_equal, words_non_vowel_initial, words_vowel_initial
 from tallykit.operators.sets import vocabulary_union, words_of_pairs
@@ -22,6 +22,9 @@ from tallykit.session import new_folder
 from tallykit.sources.sinks import folder_exists, sink_text
 from tallykit.sources.tables import read_table
 
+# What stands between two words.
+GAP_PATTERN = WORD_PATTERN.replace("[", "[^")
+
 # Folder names of the translation report, in writing order.
 PAIR_FOLDERS = ("same_words", "different_pairs", "distinct_words", "vowels", "consonants")
 
@@ -156,6 +159,43 @@ def book_glossary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def translated_books(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every book line with its known Spanish words replaced by English ones; all else stays as it is.
+
+    A word's translation is the one most glossaries give, ties by code point.
+    Only the known words of a line travel to meet the dictionary; the line then
+    puts them in place by itself.  Each book is also written as a text of its
+    own, in a folder ``book=...`` whose files follow the order of its lines.
+    """
+    votes = dictionary_pairs(spark, data_dir).distinct().groupBy("es", "en").agg(F.count(F.lit(1)).alias("n"))
+    english = votes.groupBy("es").agg(F.min(F.struct((-F.col("n")).alias("votes"), "en"))["en"].alias("en"))
+
+    lines = book_lines(spark, data_dir)
+    found = lines.select("line_id", F.explode(F.array_distinct(F.transform(_book_words("value"), F.lower))).alias("es"))
+    known = found.join(english, "es").groupBy("line_id").agg(F.map_from_entries(F.collect_list(F.struct("es", "en"))).alias("_known"))
+
+    pieces = F.regexp_extract_all("value", F.lit(f"{WORD_PATTERN}|{GAP_PATTERN}"), 0)
+    translation = F.array_join(F.transform(pieces, lambda p: F.coalesce(F.col("_known")[F.lower(p)], p)), "")
+    n_translated = F.size(F.filter(_book_words("value"), lambda w: F.col("_known")[F.lower(w)].isNotNull()))
+    translated = lines.join(known, "line_id", "left").select(
+        "line_id", "book", "line_no",
+        translation.alias("english"),
+        F.size(_book_words("value")).cast("bigint").alias("n_words"),
+        F.when(F.col("_known").isNull(), 0).otherwise(n_translated).cast("bigint").alias("n_translated"),
+    )
+    table = new_folder(spark, "translated_lines")
+    translated.write.parquet(table)
+    translated = spark.read.schema(translated.schema).parquet(table)
+    in_order = translated.repartitionByRange("book", "line_no").sortWithinPartitions("book", "line_no")
+    in_order.select("book", "english").write.partitionBy("book").text(output or new_folder(spark, "translated_books"))
+    return translated.select("line_id", "english", "n_words", "n_translated")
+
+
+def _book_words(value: str) -> Column:
+    """The words of a text as they are written."""
+    return F.regexp_extract_all(value, F.lit(WORD_PATTERN), 0)
+
+
 # Reference SQL (DuckDB) of the jobs above.
 ZIP_GLOSSARY_LISTS_SQL = GLOSSARY_PAIRS_CTE + "SELECT * FROM pairs"
 EQUAL_TRANSLATION_PAIRS_SQL = GLOSSARY_PAIRS_CTE + """
@@ -218,3 +258,18 @@ FROM (SELECT DISTINCT book FROM book_lines) b
 LEFT JOIN totals t ON t.book IS NOT DISTINCT FROM b.book
 LEFT JOIN missing m ON m.book IS NOT DISTINCT FROM b.book
 """
+TRANSLATED_BOOKS_SQL = _DICTIONARY + f""", english AS (
+  SELECT es, en FROM (SELECT es, en, count(DISTINCT glossary) AS n FROM dictionary_pairs GROUP BY es, en)
+  QUALIFY row_number() OVER (PARTITION BY es ORDER BY n DESC, en) = 1
+), pieces AS (
+  SELECT line_id, unnest(regexp_extract_all(value, '{WORD_PATTERN}|{GAP_PATTERN}')) AS piece,
+         generate_subscripts(regexp_extract_all(value, '{WORD_PATTERN}|{GAP_PATTERN}'), 1) AS pos
+  FROM book_lines
+), lines AS (
+  SELECT line_id, string_agg(coalesce(en, piece), '' ORDER BY pos) AS english,
+         count(*) FILTER (WHERE regexp_full_match(piece, '{WORD_PATTERN}')) AS n_words, count(en) AS n_translated
+  FROM pieces LEFT JOIN english ON es = lower(piece) GROUP BY line_id
+)
+SELECT line_id, coalesce(english, '') AS english, coalesce(n_words, 0) AS n_words, coalesce(n_translated, 0) AS n_translated
+FROM book_lines LEFT JOIN lines USING (line_id)
+"""

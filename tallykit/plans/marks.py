@@ -26,6 +26,7 @@ from tallykit.operators.aggregates import (
     min_by_key,
     rounded_mean_by_key,
 )
+from tallykit.operators.indexing import running_sum
 from tallykit.operators.ranking import ordered_list, top_k_per_group
 from tallykit.operators.sets import keys_absent_from, union_all
 from tallykit.plans.sql_parts import MARK_CHECKED_CTE
@@ -285,6 +286,25 @@ def subject_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def student_ranks_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student's place in each subject, equal results sharing one, and the share of the others they beat.
+
+    Students are counted per result first, and places follow from running totals
+    of those counts, so no task has to sort all students of a subject.
+    """
+    results = marks(spark, data_dir).groupBy("subject", "student").agg(round_half_even(F.avg("score"), 2).alias("result"))
+    results = results.withColumn("_down", -F.col("result"))
+    equals = results.groupBy("subject", "_down").agg(F.count(F.lit(1)).alias("_n"))
+    placed = running_sum(equals, "_n", ["_down"], ["subject"], "_upto")
+    totals = equals.groupBy("subject").agg(F.sum("_n").alias("_all"))
+    beaten = (F.col("_all") - F.col("_upto")) / F.nullif(F.col("_all") - 1, F.lit(0))
+    return (
+        results.join(placed, ["subject", "_down"])
+        .join(totals, "subject")
+        .select("subject", "student", "result", (F.col("_upto") - F.col("_n") + 1).alias("rank"), beaten.alias("share_beaten"))
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above.
 PARSE_MARK_LINES_SQL = MARK_CHECKED_CTE + """
 SELECT line_id, subject, student, score FROM marks
@@ -363,3 +383,9 @@ STUDENT_NAME_VARIANTS_SQL = MARK_CHECKED_CTE.rstrip() + f""", spellings AS (
 SELECT student, first_value(student) OVER (PARTITION BY name ORDER BY n_marks DESC, student) AS keep, n_marks
 FROM spellings QUALIFY count(*) OVER (PARTITION BY name) > 1
 """
+STUDENT_RANKS_PER_SUBJECT_SQL = MARK_CHECKED_CTE + """
+SELECT subject, student, result, rank() OVER (PARTITION BY subject ORDER BY result DESC) AS rank,
+       (count(*) OVER (PARTITION BY subject) - count(*) OVER (PARTITION BY subject ORDER BY result DESC))
+         / nullif(count(*) OVER (PARTITION BY subject) - 1, 0) AS share_beaten
+FROM (SELECT subject, student, printf('%.2f', avg(score))::DOUBLE AS result FROM marks GROUP BY subject, student)
+"""

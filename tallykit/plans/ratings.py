@@ -261,6 +261,35 @@ def weekly_movie_chart(spark: SparkSession, data_dir: str, places: int = 10) ->
     )
 
 
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who began rating in a month, how many still rate one, two and more months later.
+
+    Users are reduced to the months they are active in before anything is
+    compared, so a very active user is at most one row a month.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("ts_seconds") / SECONDS_PER_DAY).cast("int"))
+    active = (
+        valid_rating_rows(spark, data_dir)
+        .where(F.col("ts_seconds").between(*_CALENDAR_SECONDS))
+        .select("user_id", (F.year(day) * 12 + F.month(day) - 1).alias("_month"))
+        .distinct()
+    )
+    began = F.min("_month").over(Window.partitionBy("user_id"))
+    counts = (
+        active.select(began.alias("_began"), (F.col("_month") - began).alias("months_after"))
+        .groupBy("_began", "months_after")
+        .agg(F.count(F.lit(1)).alias("n_active"))
+    )
+    everyone = F.max(F.when(F.col("months_after") == 0, F.col("n_active"))).over(Window.partitionBy("_began"))
+    return counts.withColumn("n_users", everyone).select(
+        F.make_date(F.floor(F.col("_began") / 12).cast("int"), F.col("_began") % 12 + 1, F.lit(1)).alias("cohort"),
+        "months_after",
+        "n_users",
+        "n_active",
+        (F.col("n_active") / F.col("n_users")).alias("retention"),
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above.
 MOVIE_AVERAGE_RATINGS_SQL = RATING_CHECKED_CTE + """
 SELECT movie_id, avg(rating) AS avg_rating FROM rating_checked GROUP BY movie_id
@@ -351,3 +380,14 @@ SELECT c.week, c.rank, c.movie_id, c.n_ratings, p.rank AS previous_rank,
        (SELECT count(*) FROM chart e WHERE e.movie_id = c.movie_id AND e.week <= c.week)::INTEGER AS weeks_on_chart
 FROM chart c LEFT JOIN chart p ON p.movie_id = c.movie_id AND p.week = c.week - 7
 """
+USER_RETENTION_COHORTS_SQL = RATING_CHECKED_CTE.rstrip() + """, active AS (
+  SELECT DISTINCT user_id, date_trunc('month', ts)::DATE AS month
+  FROM valid_ratings WHERE year(ts) BETWEEN 1 AND 9999
+), since AS (
+  SELECT user_id, month, min(month) OVER (PARTITION BY user_id) AS cohort FROM active
+)
+SELECT s.cohort, date_diff('month', s.cohort, s.month)::INTEGER AS months_after, any_value(c.n_users) AS n_users,
+       count(*) AS n_active, count(*) / any_value(c.n_users) AS retention
+FROM since s JOIN (SELECT cohort, count(DISTINCT user_id) AS n_users FROM since GROUP BY cohort) c USING (cohort)
+GROUP BY s.cohort, s.month
+"""

@@ -8,16 +8,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallykit.functions.text import field, strip_ws
 from tallykit.plans.ratings import (
     LATEST_RATING_PER_USER_MOVIE_SQL,
     MOVIE_SUM_AND_COUNT_SQL,
     rating_lines,
 )
+from tallykit.plans.sql_parts import RATING_CHECKED_CTE, decimal_sql, strip_sql
 from tallykit.session import new_folder
-from tallykit.sources.ratings import epoch_to_timestamp, parse_ratings_loose, valid_ratings
+from tallykit.sources.ratings import (
+    FIELD_SEPARATOR,
+    epoch_to_timestamp,
+    parse_ratings_loose,
+    valid_ratings,
+    validate_ratings,
+)
 from tallykit.sources.store import Store
 
 
@@ -128,6 +138,55 @@ def incremental_movie_average_merge(spark: SparkSession, data_dir: str, store: s
     return merge_movie_average_batch(spark, target, lines)
 
 
+# ------------------------------------------------------------ forgotten users
+
+def line_user(value: Column) -> Column:
+    """Whose rating line it is: what stands before the first '::', numbers in their shortest form."""
+    first = strip_ws(field(value, FIELD_SEPARATOR, 1))
+    shortest = F.regexp_replace(first, r"^\+?(-?)0*([0-9]+)(\.0*)?$", "$1$2")
+    return F.when(first.rlike(r"^[+-]?(0+(\.0*)?|\.0+)$"), F.lit("0")).otherwise(shortest)
+
+
+def forget_users(spark: SparkSession, data_dir: str, users: Sequence[int] = (7, 8, 9), parts: int = 64) -> DataFrame:
+    """Store valid ratings and rejected lines, then erase the lines of ``users`` from both tables.
+
+    The tables are divided by a hash of the user, so erasing rewrites only the
+    parts that can hold one of these users.  New files take the place of the
+    old ones, of which no copy stays.  Returns the lines left and where they are.
+    """
+    lines = validate_ratings(rating_lines(spark, data_dir)).withColumn("user", line_user(F.col("value")))
+    lines = lines.withColumn("part", F.pmod(F.xxhash64("user"), F.lit(parts)).cast("int"))
+    valid = F.col("reason").isNull()
+    typed = lines.where(valid).withColumn("ts", epoch_to_timestamp(F.col("ts_seconds")))
+    tables = {
+        "ratings": typed.select("line_id", "user", "user_id", "movie_id", "rating", "ts", "part"),
+        "quarantine": lines.where(~valid & ~F.col("blank")).select("line_id", "user", "file", "line_no", "value", "reason", "part"),
+    }
+    names = [str(u) for u in users]
+    # Foldable expressions, so Spark opens no other part.
+    concerned = [F.pmod(F.xxhash64(F.lit(n)), F.lit(parts)).cast("int") for n in names]
+    left = []
+    for name, rows in tables.items():
+        path = new_folder(spark, name)
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        if names:
+            others = stored.where(F.col("part").isin(*concerned) & ~F.col("user").isin(*names))
+            # A row without a line replaces the files of a part that has no other user.
+            emptied = spark.range(1).select(F.explode(F.array(*concerned)).alias("part")).distinct()
+            kept = others.unionByName(emptied, allowMissingColumns=True)
+            replace = kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            replace.partitionBy("part").parquet(path)
+            stored = spark.read.schema(rows.schema).parquet(path)
+        left.append(stored.where(F.col("line_id").isNotNull()).select("line_id", F.lit(name).alias("stored_in")))
+    return left[0].unionByName(left[1])
+
+
 # Reference SQL (DuckDB): a merged store equals the answer over the whole table.
 LATEST_RATING_PER_USER_MOVIE_STORE_SQL = LATEST_RATING_PER_USER_MOVIE_SQL
 INCREMENTAL_MOVIE_AVERAGE_MERGE_SQL = MOVIE_SUM_AND_COUNT_SQL
+FORGET_USERS_SQL = RATING_CHECKED_CTE + f"""
+SELECT line_id, CASE WHEN reason IS NULL THEN 'ratings' ELSE 'quarantine' END AS stored_in
+FROM rating_checked
+WHERE NOT blank AND coalesce({decimal_sql(strip_sql("string_split(value, '::')[1]"))} NOT IN (7, 8, 9), true)
+"""

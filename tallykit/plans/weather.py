@@ -9,7 +9,7 @@ sorting whole station-day groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallykit.functions.dates import utc_date
@@ -23,6 +23,8 @@ WEATHER_COLUMNS = (
     "precipitation_mm", "wind_speed_max_kmh", "loaded_at",
 )
 
+DAYS_PER_DECADE = 3652.5
+
 
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather_daily table as delivered."""
@@ -168,6 +170,58 @@ def hot_and_cold_spells(spark: SparkSession, data_dir: str, min_days: int = 3) -
     )
 
 
+def _finite(name: str) -> Column:
+    """The value unless it is null, NaN or infinite."""
+    return F.when(F.abs(name) < float("inf"), F.col(name))
+
+
+def complete_weather_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An unbroken daily series per station; missing days and values lie on the line between known neighbours.
+
+    Known neighbours are found among the delivered days, and only then is every
+    gap spread into its days.  A value without a known one on both sides stays null.
+    """
+    series = {"temperature_max_c": "max_filled", "temperature_min_c": "min_filled"}
+    days = latest_weather_per_station_day(spark, data_dir)
+    onward = Window.partitionBy("station").orderBy("obs_date")
+    # Looking ahead is looking back in descending order, which needs one pass over a station.
+    back = Window.partitionBy("station").orderBy(F.desc("obs_date")).rowsBetween(Window.unboundedPreceding, -1)
+    known = {c: F.when(_finite(c).isNotNull(), F.struct(F.col("obs_date").alias("day"), F.col(c).alias("t"))) for c in series}
+    beside = days.select(
+        "station",
+        "obs_date",
+        F.lead("obs_date").over(onward).alias("_next"),
+        *[F.last(k, ignorenulls=True).over(onward.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_before_{c}") for c, k in known.items()],
+        *[F.last(k, ignorenulls=True).over(back).alias(f"_after_{c}") for c, k in known.items()],
+    )
+    until = F.coalesce(F.date_sub("_next", 1), F.col("obs_date"))
+    every_day = beside.withColumn("obs_date", F.explode(F.sequence("obs_date", until)))
+
+    def columns(name: str, filled: str) -> list[Column]:
+        before, after = F.col(f"_before_{name}"), F.col(f"_after_{name}")
+        is_known = F.coalesce(before["day"] == F.col("obs_date"), F.lit(False))
+        passed, apart = F.datediff("obs_date", before["day"]), F.datediff(after["day"], before["day"])
+        between = F.round(before["t"] + (after["t"] - before["t"]) * passed / apart, 6)
+        return [F.when(is_known, before["t"]).otherwise(between).alias(name), (~is_known & between.isNotNull()).alias(filled)]
+
+    return every_day.select("station", "obs_date", *[c for pair in series.items() for c in columns(*pair)])
+
+
+def warming_trend_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend of each station's daily maximum in degrees a decade, freed from the seasons.
+
+    The line is fitted through each day's deviation from the mean of its month of the year.
+    """
+    t = _finite("temperature_max_c")
+    days = latest_weather_per_station_day(spark, data_dir).where(t.isNotNull())
+    usual = F.avg("temperature_max_c").over(Window.partitionBy("station", F.month("obs_date")))
+    deviations = days.select("station", F.unix_date("obs_date").alias("_day"), (F.col("temperature_max_c") - usual).alias("_off"))
+    return deviations.groupBy("station").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.round(F.regr_slope("_off", "_day") * DAYS_PER_DECADE, 6).alias("trend_c_per_decade"),
+    )
+
+
 # Reference SQL (DuckDB) of the jobs above.
 WEATHER_DAY_BANDS_SQL = f"""
 SELECT station, obs_date, loaded_at, temperature_max_c, {band_sql('temperature_max_c')} AS day_category
@@ -226,3 +280,35 @@ SELECT station, min(obs_date) AS first_day, max(obs_date) AS last_day, day_categ
             ELSE min(CASE WHEN NOT isnan(t) THEN t END) END AS extreme_c
 FROM runs WHERE day_category <> 'Templado' GROUP BY station, run, day_category HAVING count(*) >= 3
 """
+_KNOWN = LATEST_WEATHER_CTE.rstrip() + """, known AS (
+  SELECT station, obs_date, CASE WHEN isfinite(temperature_max_c) THEN temperature_max_c END AS hi,
+         CASE WHEN isfinite(temperature_min_c) THEN temperature_min_c END AS lo
+  FROM latest_weather
+)"""
+
+
+def _filled_sql(t: str) -> str:
+    """SQL of a day's value and of whether it was filled in; ``before`` and ``after`` are windows."""
+    day = f"CASE WHEN {t} IS NOT NULL THEN obs_date END"
+    t0, t1 = f"last_value({t} IGNORE NULLS) OVER before", f"first_value({t} IGNORE NULLS) OVER after"
+    d0, d1 = f"last_value({day} IGNORE NULLS) OVER before", f"first_value({day} IGNORE NULLS) OVER after"
+    line = f"round({t0} + ({t1} - {t0}) * (obs_date - {d0}) / ({d1} - {d0}), 6)"
+    return f"coalesce({t}, {line}), {t} IS NULL AND {t0} IS NOT NULL AND {t1} IS NOT NULL"
+
+
+COMPLETE_WEATHER_SERIES_SQL = _KNOWN + f""", days AS (
+  SELECT station, unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date
+  FROM known GROUP BY station
+)
+SELECT station, obs_date, {_filled_sql('hi')}, {_filled_sql('lo')}
+FROM days LEFT JOIN known USING (station, obs_date)
+WINDOW before AS (PARTITION BY station ORDER BY obs_date ROWS UNBOUNDED PRECEDING),
+       after AS (PARTITION BY station ORDER BY obs_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""
+WARMING_TREND_PER_STATION_SQL = _KNOWN + """
+SELECT station, count(*) AS n_days, round(regr_slope(off, day) * 3652.5, 6) AS trend_c_per_decade
+FROM (SELECT station, obs_date - DATE '1970-01-01' AS day,
+             hi - avg(hi) OVER (PARTITION BY station, month(obs_date)) AS off
+      FROM known WHERE hi IS NOT NULL)
+GROUP BY station
+"""
