@@ -23,7 +23,8 @@ CORE = (LEAST + SHORT) // 2
 #: Window starts handled at a time, which bounds memory for very long texts.
 _STRETCH = 1 << 19
 
-_BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
+#: Values of the bytes in names, and in names that serve as a second opinion.
+BYTES, OTHER_BYTES = np.random.default_rng(7).integers(1, 1 << 63, (2, 256), np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.array([pow(_BASE, i, 1 << 64) for i in range(1 << 12)], np.uint64)
 _INVERSES = np.array([pow(_BASE, -i, 1 << 64) for i in range(1 << 12)], np.uint64)
@@ -49,10 +50,10 @@ def mixed(names: np.ndarray) -> np.ndarray:
 class Names:
     """Names of the substrings of one stretch of bytes."""
 
-    def __init__(self, data: np.ndarray) -> None:
+    def __init__(self, data: np.ndarray, values: np.ndarray = BYTES) -> None:
         powers, self.inverses = _powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[data] * powers[: len(data)], out=self.sums[1:])
+        np.cumsum(values[data] * powers[: len(data)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Names of the substrings [start, end)."""
