@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
+
+from tallykit.operators import pairing
 from tallykit.operators.indexing import dense_index, running_sum, zip_by_position
 from tallykit.operators.ranking import top_k_distinct, top_k_tail
 from tallykit.operators.sampling import sample_distinct, sample_with_replacement
@@ -96,3 +100,22 @@ def test_keys_absent_from_each_group(spark):
     df = spark.createDataFrame(rows, "student string, subject string")
     got = sorted((r["subject"], r["student"]) for r in keys_absent_from(df, "student", "subject").collect())
     assert got == [("Fis", "Teo"), ("Ing", "Nerea"), ("Mat", "Teo")]
+
+
+def test_common_members_count_sets_of_every_size(spark, monkeypatch):
+    # few pairs at a time, so that large sets are counted in several steps and small ones together
+    rng = np.random.default_rng(3)
+    likes = sorted({(int(u), int(m)) for u, m in zip(rng.integers(0, 60, 900), rng.zipf(1.4, 900) % 200)})
+    fans = {m: {u for u, x in likes if x == m} for _, m in likes}
+    want = {(a, b, n, n / len(fans[a] | fans[b])) for a in fans for b in fans if a != b and (n := len(fans[a] & fans[b])) >= 2}
+    rows = spark.createDataFrame(likes, "user_id int, movie_id int")
+    assert sorted(map(tuple, pairing.common_members(rows, "user_id", "movie_id", 2).collect())) == sorted(want)
+    monkeypatch.setattr(pairing, "_PAIRS", 50)
+    places = {m: i for i, m in enumerate(fans)}
+    table = pd.DataFrame([(u, places[m]) for u, m in likes], columns=["member", "place"])
+    found = [t for part in pairing._counts(table, table, 2) for t in zip(*(x.tolist() for x in part))]
+    assert sorted(t for t in found if t[0] != t[1]) == sorted((places[a], places[b], n) for a, b, n, _ in want)
+    best = pairing.common_members(rows, "user_id", "movie_id", 2, k=3, most=200).collect()
+    for m in {a for a, *_ in want}:
+        order = lambda t: (-t[3], -t[2], t[1])
+        assert sorted((tuple(t) for t in best if t[0] == m), key=order)[:3] == sorted((t for t in want if t[0] == m), key=order)[:3]
