@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pandas as pd
 
-from tallykit.operators import pairing
+from tallykit.operators import matching, pairing
 from tallykit.operators.indexing import dense_index, running_sum, zip_by_position
 from tallykit.operators.ranking import top_k_distinct, top_k_tail
 from tallykit.operators.sampling import sample_distinct, sample_with_replacement
@@ -119,3 +119,20 @@ def test_common_members_count_sets_of_every_size(spark, monkeypatch):
     for m in {a for a, *_ in want}:
         order = lambda t: (-t[3], -t[2], t[1])
         assert sorted((tuple(t) for t in best if t[0] == m), key=order)[:3] == sorted((t for t in want if t[0] == m), key=order)[:3]
+
+
+def test_best_new_items_look_only_where_better_ones_can_be(spark, monkeypatch):
+    monkeypatch.setattr(matching, "ITEMS_PER_BLOCK", 40)
+    monkeypatch.setattr(matching, "USERS_PER_BLOCK", 20)
+    rng = np.random.default_rng(5)
+    of_users, of_items = rng.normal(size=(50, 4)), rng.normal(size=(300, 4)) * rng.uniform(0.01, 1, (300, 1)) ** 2
+    known = {(u, int(i)) for u in range(50) for i in rng.choice(300, 290 if u == 0 else 20, replace=False)}
+    frame = lambda name, x: spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], f"{name} int, features array<float>")
+    rated = spark.createDataFrame(sorted(known), "user int, item int")
+    rows = matching.best_new_items(frame("user", of_users), frame("item", of_items), rated, 12, first=30).collect()
+    assert len(rows) < 50 * 12 * 4  # eight blocks of items, most of them out of reach
+    scores = of_users.astype("f4").astype(float) @ of_items.astype("f4").astype(float).T
+    for u in range(50):
+        want = sorted((i for i in range(300) if (u, i) not in known), key=lambda i: -scores[u, i])[:12]
+        found = sorted((r for r in rows if r["user"] == u), key=lambda r: -r["score"])
+        assert [r["item"] for r in found][:12] == want
