@@ -16,11 +16,12 @@ import heapq
 import math
 import os
 import re
-from collections.abc import Iterator
-from itertools import count, product
+from collections.abc import Iterator, Sequence
+from itertools import chain, count, product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +32,14 @@ SPACE = "▁"
 #: Segmentations returned per text.
 N_BEST = 3
 
-#: Words whose segmentation a worker remembers before it starts afresh.
-_MOST_WORDS = 150_000
+#: Words a worker learns before it forgets those not met since it last did so.
+_MOST_WORDS = 75_000
 
 #: Words whose n best segmentations a worker remembers.
 _MOST_CHOICES = 30_000
 
-#: New words scored together, and the longest ones scored that way.
-_TOGETHER, _LONGEST = 2048, 40
+#: Characters of new words scored together, and of the longest word scored that way.
+_TOGETHER, _LONGEST = 1 << 15, 40
 
 #: Characters of documents segmented at a time, which bounds a task's memory.
 _SLICE_CHARS = 1 << 21
@@ -49,6 +50,50 @@ _SCHEMA = (
 )
 
 
+def _tree_bytes(text: str) -> bytes:
+    """UTF-8 with a single byte, which UTF-8 never uses, for a white space mark."""
+    return text.encode("utf-8", "surrogatepass").replace(SPACE.encode(), b"\xff")
+
+
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several stretches of an array, one stretch after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+class LearntWords:
+    """Best ids, their score and the second best segmentation's loss of many words.
+
+    They stand in arrays, since an object for each word and figure takes longer
+    to find than the word's segmentation takes to compute.
+    """
+
+    def __init__(self) -> None:
+        self.places: dict[str, int] = {}
+        self.parts = [(np.zeros(0, "<i4"), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
+
+    def add(self, words: Sequence[str], ids: np.ndarray, sizes: np.ndarray, scores: np.ndarray, losses: np.ndarray) -> None:
+        """Add new words; ``ids`` holds those of all words in order, ``sizes`` how many each has."""
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
+        self.parts.append((ids, sizes, scores, losses))
+
+    def columns(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, and every word's first place among them, number of ids, score and loss."""
+        if len(self.parts) > 1:
+            self.parts = [tuple(map(np.concatenate, zip(*self.parts)))]
+        ids, sizes, scores, losses = self.parts[0]
+        return ids, np.cumsum(sizes) - sizes, sizes, scores, losses
+
+    def find(self, words: Sequence[str]) -> np.ndarray:
+        """The words' places in the columns."""
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+
+    def __getitem__(self, word: str) -> tuple[np.ndarray, float, float]:
+        at = self.places[word]
+        ids, starts, sizes, scores, losses = self.columns()
+        return ids[starts[at] : starts[at] + sizes[at]], scores[at], losses[at]
+
+
 class PieceLattice:
     """Piece lattices over one SentencePiece model.
 
@@ -79,26 +124,34 @@ class PieceLattice:
         # that no piece contains stand alone.
         alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.pieces))
         self.word = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else ""))
-        self.known: dict[str, tuple[bytes, float, float]] = {}
+        #: Words met lately, and those met before.
+        self.known, self.earlier = LearntWords(), LearntWords()
         self.choices: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
         self._grow_tree()
 
     def _grow_tree(self) -> None:
-        """Arrays of a prefix tree over the pieces: sorted (node, character) keys and where they lead."""
-        nodes = {"": 0}
-        for text in sorted(self.table, key=len):
-            nodes[text] = len(nodes)
-        keys = [(nodes[text[:-1]] << 21 | ord(text[-1]), nodes[text]) for text in nodes if text]
-        self.keys, self.targets = np.array(sorted(keys), np.int64).T.copy()
-        self.node_ids = np.full(len(nodes), -1, np.int32)
-        self.node_scores = np.full(len(nodes), -np.inf)
-        for text, (piece, score) in self.pieces.items():
+        """Arrays of a prefix tree over the pieces' bytes: where each byte leads, and the piece each node ends."""
+        texts = {_tree_bytes(p): entry for p, entry in self.pieces.items()}
+        inner = sorted({t[:n] for t in texts for n in range(len(t))}, key=len)
+        # Node 0 leads nowhere, the root is node 1, and nodes that only end a piece come last.
+        nodes = {t: k for k, t in enumerate(dict.fromkeys(inner + list(texts)), 1)}
+        self.next_nodes = np.zeros((len(inner) + 1, 256), np.min_scalar_type(len(nodes)))
+        for text, node in nodes.items():
+            if text:
+                self.next_nodes[nodes[text[:-1]], text[-1]] = node
+        self.node_ids = np.full(len(nodes) + 1, -1, np.int32)
+        self.node_scores = np.full(len(nodes) + 1, -np.inf)
+        for text, (piece, score) in texts.items():
             self.node_ids[nodes[text]], self.node_scores[nodes[text]] = piece, score
+        self.longest_piece = max(map(len, texts))
         #: What each piece adds to a text, and whether the model puts a space before it.
-        self.contents = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
-        self.contents |= {i: bytes([b]) for b, i in self.bytes.items()} | {self.model.unk_id(): "\N{REPLACEMENT CHARACTER}".encode()}
+        contents = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()}
+        contents |= {i: bytes([b]) for b, i in self.bytes.items()} | {self.model.unk_id(): "\N{REPLACEMENT CHARACTER}".encode()}
+        parts = [contents.get(i, b"") for i in range(self.model.vocab_size())]
+        self.contents = np.frombuffer(b"".join(parts), np.uint8)
+        self.content_sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        self.content_starts = np.cumsum(self.content_sizes) - self.content_sizes
         self.space_first = self.model.normalize("a").startswith(SPACE)
-        self.longest_piece = max(map(len, self.pieces))
 
     def _fallback(self, char: str) -> tuple[int, ...]:
         found = tuple(self.bytes.get(b, -1) for b in char.encode("utf-8", "surrogatepass"))
@@ -171,83 +224,115 @@ class PieceLattice:
         best path, the best piece not taken at any point tells the loss, just as
         the first open path of the search does.
         """
-        size, n, most = max(map(len, words)), len(words), self.longest_piece
-        chars = np.frombuffer("".join(w.ljust(size, "\0") for w in words).encode("utf-32-le", "surrogatepass"), "<u4")
-        chars = np.append(chars.reshape(n, size), np.zeros((n, most), "<u4"), axis=1).astype(np.int64)
-        scores = np.full((most, n, size), -np.inf)
-        ids = np.full((most, n, size), -1, np.int32)
-        row, start = map(np.ravel, np.indices((n, size)))
-        node = np.zeros(len(row), np.int64)
-        for k in range(most):
-            key = node << 21 | chars[row, start + k]
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            found = self.keys[at] == key
-            row, start, node = row[found], start[found], self.targets[at[found]]
-            scores[k, row, start], ids[k, row, start] = self.node_scores[node], self.node_ids[node]
-        forward = np.full((n, size + 1), -np.inf)
-        second, taken = forward.copy(), np.zeros((n, size + 1), np.int64)
-        forward[:, 0] = 0
-        every = np.arange(n)
+        texts = _tree_bytes("\0".join(words)).split(b"\0")
+        size, n = max(map(len, texts)), len(words)
+        signs = np.zeros((size + self.longest_piece, n), np.uint8)  # one column per word
+        signs[:size] = np.array(texts, f"S{size}").view(np.uint8).reshape(n, size).T
+        signs = signs.ravel()
+        scores, ends = [], []  # for every length, of the pieces starting at each place
+        start, node = np.arange(size * n), np.ones(size * n, np.uint8)
+        while len(start):
+            node = self.next_nodes[node, signs[start + len(ends) * n]]
+            found = np.flatnonzero(node)
+            start, node = start[found], node[found]
+            ends.append(np.zeros(size * n, node.dtype))
+            ends[-1][start] = node
+            scores.append(self.node_scores[ends[-1]].reshape(size, n))
+            longer = np.flatnonzero(node < len(self.next_nodes))
+            start, node = start[longer], node[longer]
+        forward = np.full((size + 1, n), -np.inf)
+        second, taken = forward.copy(), np.zeros((size + 1, n), np.int64)
+        forward[0] = 0
         for end in range(1, size + 1):
-            lengths = range(min(most, end), 0, -1)
-            ways = np.stack([forward[:, end - k] + scores[k - 1, :, end - k] for k in lengths])
-            way = ways.argmax(axis=0)
-            taken[:, end], forward[:, end] = lengths[0] - way, ways[way, every]
-            ways[way, every] = -np.inf
-            second[:, end] = ways.max(axis=0)
-        at = np.fromiter(map(len, words), np.int64, n)
-        total, loss = forward[every, at], np.full(n, np.inf)
+            best, next_best = forward[end], second[end]
+            for k in range(min(len(scores), end), 0, -1):
+                way = forward[end - k] + scores[k - 1][end - k]
+                taken[end][way > best] = k
+                np.maximum(next_best, np.minimum(way, best), out=next_best)
+                np.maximum(best, way, out=best)
+        every, at = np.arange(n), np.fromiter(map(len, texts), np.int64, n)
+        total, loss = forward[at, every], np.full(n, np.inf)
+        nodes = np.concatenate(ends)
         path, steps = np.zeros((n, size), "<i4"), np.zeros(n, np.int64)
         rows = np.flatnonzero(total > -np.inf)
         while len(rows):
             end = at[rows]
-            loss[rows] = np.minimum(loss[rows], forward[rows, end] - second[rows, end])
-            length = taken[rows, end]
+            loss[rows] = np.minimum(loss[rows], forward[end, rows] - second[end, rows])
+            length = taken[end, rows]
             steps[rows] += 1
-            path[rows, size - steps[rows]] = ids[length - 1, rows, end - length]
+            path[rows, size - steps[rows]] = self.node_ids[nodes[((length - 1) * size + end - length) * n + rows]]
             at[rows] = end - length
             rows = rows[at[rows] > 0]
-        for k, (word, score) in enumerate(zip(words, total.tolist())):
-            if score == -math.inf:  # characters without a piece
-                self._remember_slowly(word)
-            else:
-                self.known[word] = path[k, size - steps[k] :].tobytes(), score, float(loss[k])
+        used = path[np.arange(size) >= size - steps[:, None]]
+        if len(lacking := np.flatnonzero(total == -np.inf)):  # characters without a piece
+            for k in lacking.tolist():
+                self._remember_slowly(words[k])
+            whole = np.flatnonzero(total > -np.inf)
+            words, steps, total, loss = [words[k] for k in whole.tolist()], steps[whole], total[whole], loss[whole]
+        self.known.add(words, used, steps, total, loss)
 
     def _remember_slowly(self, word: str) -> None:
         ((score, ids),), second = self.best(word, 1)
-        self.known[word] = np.array(ids, "<i4").tobytes(), score, score - second
+        self.known.add([word], np.array(ids, "<i4"), np.array([len(ids)]), np.array([score]), np.array([score - second]))
 
     def learn(self, words: set[str]) -> None:
         """Remember the best segmentation of every word."""
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > _MOST_WORDS:
-            self.known = {}
-            new = words
-        ordered = sorted(new, key=len)
-        while ordered and len(ordered[-1]) > _LONGEST:
-            self._remember_slowly(ordered.pop())
-        for k in range(0, len(ordered), _TOGETHER):
-            self._remember(ordered[k : k + _TOGETHER])
+        if len(self.known.places) > _MOST_WORDS:
+            self.known, self.earlier = LearntWords(), self.known
+        new = words.difference(self.known.places)
+        if again := list(new.intersection(self.earlier.places)):
+            at = self.earlier.find(again)
+            ids, starts, sizes, scores, losses = self.earlier.columns()
+            self.known.add(again, ids[_stretches(starts[at], sizes[at])], sizes[at], scores[at], losses[at])
+            new.difference_update(again)
+        slow = {w for w in new if len(w) > _LONGEST or "\0" in w}
+        for word in slow:
+            self._remember_slowly(word)
+        ordered = sorted(new - slow, key=len)
+        while ordered:
+            n = max(1, _TOGETHER // len(ordered[-1]))
+            self._remember(ordered[-n:])
+            del ordered[-n:]
 
     def words(self, text: str) -> list[str]:
         """The text's words after the model's normalization, white space marks included."""
         return self.word.findall(self.model.normalize(text)) if text else []
 
     def encode(self, words: list[str], n: int = N_BEST) -> tuple[np.ndarray, float, list[dict]]:
-        """Best ids and score of learnt words, and the next best segmentations as changes to them.
+        """``encode_together`` for one text."""
+        return next(self.encode_together([words], n))
+
+    def encode_together(
+        self, texts: list[list[str]], n: int = N_BEST
+    ) -> Iterator[tuple[np.ndarray, float, list[dict]]]:
+        """For the words of every text: best ids and score, and the next best segmentations as changes to them.
+
+        Every different word is looked up once; the texts refer to it by number.
+        """
+        numbered = pa.array(list(chain.from_iterable(texts)), pa.large_string()).dictionary_encode()
+        listed, numbers = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), numbered.indices.to_numpy()
+        self.learn(set(listed))
+        pieces, starts, sizes, scores, losses = self.known.columns()
+        places = self.known.find(listed)[numbers]
+        done = 0
+        for words in texts:
+            mine = places[done : done + len(words)]
+            done += len(words)
+            counts, total = sizes[mine], float(scores[mine].sum())
+            begins = np.cumsum(counts) - counts
+            yield pieces[_stretches(starts[mine], counts)], total, self._others(words, total, losses[mine], begins, n)
+
+    def _others(self, words: list[str], total: float, left: np.ndarray, begins: np.ndarray, n: int) -> list[dict]:
+        """The next best segmentations of a text, whose words lose ``left`` and begin at ``begins``.
 
         Only the n - 1 words that lose least can differ in the n best.
         """
-        if not words:
-            return np.zeros(0, "<i4"), 0.0, []
-        pieces, scores, losses = zip(*map(self.known.__getitem__, words))
-        ids, total = np.frombuffer(b"".join(pieces), "<i4"), math.fsum(scores)
-        close, left = [], list(losses)
-        while len(close) < n - 1 and (least := min(left)) < math.inf:
-            close.append(left.index(least))
-            left[close[-1]] = math.inf
+        close: list[int] = []
+        while len(left) and len(close) < n - 1 and left[least := int(left.argmin())] < math.inf:
+            close.append(least)
+            left[least] = math.inf
         close.sort()
-        places = [sum(map(len, pieces[:k])) // 4 for k in close]
+        places = begins[np.array(close, np.int64)].tolist()
         choices = [self.ranked(words[k], n) for k in close]
         lost = [[c[0][0] - score for score, _ in c] for c in choices]
         picks = sorted((sum(x[i] for x, i in zip(lost, p)), p) for p in product(*(range(len(c)) for c in choices)))
@@ -257,11 +342,12 @@ class PieceLattice:
                 {"at": at, "removed": len(c[0][1]), "ids": list(c[i][1])} for at, c, i in zip(places, choices, pick) if i
             ]
             others.append({"score": total - loss, "changes": changes})
-        return ids, total, others
+        return others
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation; byte pieces that form no character are replaced."""
-        text = b"".join(map(self.contents.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        places = _stretches(self.content_starts[ids], self.content_sizes[ids])
+        text = self.contents[places].tobytes().decode("utf-8", "replace")
         return text[1:] if self.space_first else text
 
 
@@ -297,10 +383,9 @@ def segmented(documents: DataFrame, model_file: str, n: int = N_BEST) -> DataFra
             part = batch["text"].str.len().cumsum() // _SLICE_CHARS
             for _, docs in batch.groupby(part):
                 words = [lattice.words(t) for t in docs["text"]]
-                lattice.learn({w for text in words for w in text})
                 rows = []
-                for doc_id, text, found in zip(docs["doc_id"], docs["text"], words):
-                    ids, score, others = lattice.encode(found, n)
+                for doc_id, text, found in zip(docs["doc_id"], docs["text"], lattice.encode_together(words, n)):
+                    ids, score, others = found
                     rows.append((doc_id, ids, score, lattice.decode(ids) == text, others))
                 yield pd.DataFrame(rows, columns=["doc_id", "ids", "score", "restored", "others"]).astype({"doc_id": "Int64"})
 
