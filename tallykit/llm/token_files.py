@@ -23,7 +23,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,19 +50,23 @@ _SLICE_CHARS = 1 << 21
 _MOST_WORDS = 1_000_000
 
 #: New words merged in one call.
-_TOGETHER = 64
-
-#: Letters, perhaps with a space before and a mark after them.
-_PLAIN = re.compile(r"( ?)([^\W\d_]+)([.,]?)")
+_TOGETHER = 256
 
 #: Byte-level vocabularies write bytes that print in Latin-1 as these characters,
 #: and the others, in order, as the characters from 256 on.
 _HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD)]
 _BYTE_SIGNS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
+_SPACE_SIGN = chr(_BYTE_SIGNS[0x20])
+
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
+def _signs(text: str) -> str:
+    """A text of letters and spaces as byte-level vocabularies write it."""
+    return text.replace(" ", _SPACE_SIGN) if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_SIGNS)
+
+
 class WordEncoder:
     """Encodes texts through a remembered encoding of every word.
 
@@ -77,7 +81,7 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
-        space = chr(_BYTE_SIGNS[0x20])
+        space = _SPACE_SIGN
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         spanning = [i for t, i in vocabulary.items() if space in t.lstrip(space)]
         if any(re.search(r"[^\W\d_] ", self.tokenizer.decode([i])) for i in spanning):
@@ -91,48 +95,46 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _letter_ids(self, word: re.Match) -> bytes:
-        """Ids of letters, which go straight to the merges, and of the mark after them."""
-        signs = (word[1] + word[2]).encode().decode("latin-1").translate(_BYTE_SIGNS)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes() + self.marks[word[3]]
-
     def _remembered(self, words: list[str]) -> list[bytes]:
         """Ids of words, each with the space before it; single line breaks inside them stand alone."""
-        new = [w for w in words if w not in self.known]
+        found = list(map(self.known.get, words))
+        new = [w for w, ids in zip(words, found) if ids is None]
         if len(self.known) + len(new) > _MOST_WORDS:
             self.known = {}
-            new = words
+        known = self.known
         broken = [w for w in new if "\n" in w]
-        parts = {p for w in broken for p in w.split("\n")}.difference(self.known)
-        spaced, others = [], []
-        for word in chain(parts, (w for w in new if "\n" not in w)):
-            plain = _PLAIN.fullmatch(word)
-            if not plain or not plain[2].isalpha():
-                others.append(word)
-            elif plain[1]:
-                spaced.append(plain)
+        parts = {p for w in broken for p in w.split("\n")}.difference(known)
+        letters, marked, others = [], [], []
+        for word in chain(parts, (w for w in new if "\n" not in w) if broken else new):
+            if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+                letters.append(word)
+            elif word[-1:] in (".", ",") and word[1:-1].isalpha() and (word[0] == " " or word[0].isalpha()):
+                marked.append(word)
             else:
-                self.known[word] = self._letter_ids(plain)
-        spaced.sort(key=lambda plain: plain[2].isascii())
-        for k in range(0, len(spaced), _TOGETHER):
-            self._learn_together(spaced[k : k + _TOGETHER])
-        self.known.update(zip(others, self._ids(others)))
+                others.append(word)
+        self._learn_letters(list({w[:-1] for w in marked}.union(letters).difference(known)))
+        for word in marked:
+            known[word] = known[word[:-1]] + self.marks[word[-1]]
+        known.update(zip(others, self._ids(others)))
         for word in broken:
-            self.known[word] = self.marks["\n"].join(map(self.known.__getitem__, word.split("\n")))
-        return [self.known[w] for w in words]
-
-    def _learn_together(self, words: list[re.Match]) -> None:
-        """Remember words of letters after a space, all merged in one go: no merge crosses a space."""
-        text = "".join(" " + w[2] for w in words)
-        if text.isascii():
-            signs = text.replace(" ", chr(_BYTE_SIGNS[0x20]))
-        else:
-            signs = text.encode().decode("latin-1").translate(_BYTE_SIGNS)
-        ids = np.array([t.id for t in self.tokenizer.model.tokenize(signs)], "<u4")
-        data = ids.tobytes()
-        bounds = [4 * b for b in np.flatnonzero(self.begins[ids]).tolist()] + [len(data)]
-        for word, start, end in zip(words, bounds, bounds[1:], strict=False):
-            self.known[word[0]] = data[start:end] + self.marks[word[3]]
+            known[word] = self.marks["\n"].join(map(known.__getitem__, word.split("\n")))
+        return [known[w] if ids is None else ids for w, ids in zip(words, found)]
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Remember words of letters, which go straight to the merges.
+
+        Many that follow a space are merged in one go: no merge crosses a space.
+        """
+        spaced = sorted([w for w in words if w[0] == " "], key=str.isascii)
+        for word in words:
+            if word[0] != " ":
+                self.known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(_signs(word))]).tobytes()
+        for k in range(0, len(spaced), _TOGETHER):
+            some = spaced[k : k + _TOGETHER]
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(_signs("".join(some)))], "<u4")
+            data = ids.tobytes()
+            bounds = (4 * np.flatnonzero(self.begins[ids])).tolist() + [len(data)]
+            self.known.update(zip(some, [data[a:b] for a, b in pairwise(bounds)], strict=True))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text, each followed by the end id."""
@@ -142,7 +144,7 @@ class WordEncoder:
         words = split.flatten().dictionary_encode()
         starts = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
         codes = words.indices.to_numpy().astype(np.int64)
-        listed = words.dictionary.to_pylist()
+        listed = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         firsts, places = np.unique(codes[starts], return_inverse=True)
         codes[starts] = len(listed) + places
         pieces = self._remembered([" " + w for w in listed] + [listed[i] for i in firsts])
@@ -170,10 +172,15 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
 def pack(doc_ids: list[int], token_ids: list[np.ndarray]) -> bytes:
     """One block of documents."""
     ids = np.concatenate(token_ids)
-    distinct, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if ids.max(initial=0) <= BLOCK_IDS:  # small enough to be places in an array
+        places, counts = ids, np.bincount(ids)
+        distinct = np.flatnonzero(counts)
+        counts = counts[distinct]
+    else:
+        distinct, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), "<u4")
-    rank[order] = np.arange(len(order))
+    rank = np.zeros(max(len(order), int(places.max(initial=0)) + 1), "<u4")
+    rank[distinct[order] if places is ids else order] = np.arange(len(order))
     ranks = rank[places]
     extra = (ranks >> 8 > 0).astype(np.uint8) + (ranks >> 16 > 0) + (ranks >> 24 > 0)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
